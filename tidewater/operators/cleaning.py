@@ -170,6 +170,9 @@ CLEANERS = {
 }
 
 
+ENTITY_NAMES = tuple(CLEANERS)
+
+
 def clean_all(drops: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean every drop that is present."""
     return {e: CLEANERS[e](df) for e, df in drops.items() if e in CLEANERS}

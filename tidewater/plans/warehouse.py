@@ -9,6 +9,8 @@ is written before the table's mark moves, and a rerun inserts nothing.
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -55,7 +57,8 @@ MARKED = {
 
 
 def _columns(name: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
+    # Split on commas outside parentheses: decimal(10,2) holds one.
+    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", SCHEMAS[name])]
 
 
 def placeholder_customer(spark: SparkSession) -> DataFrame:
@@ -236,7 +239,7 @@ class Warehouse:
         key = KEYS[name]
         present = self.table(name).select(key)
         new = rows.select(*_columns(name)).join(present, key, "left_anti")
-        obs = Observation(f"insert_{name}")
+        obs = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
         new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path(name))
         return int(obs.get["n"])
 
