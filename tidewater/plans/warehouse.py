@@ -182,7 +182,8 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, D
         product_rows(staged["products"]).where(F.col("product_id") != UNKNOWN))
     out = {"dim_customer": cust, "dim_product": prod}
     times = [(staged[e], MARKED_TIME[e]) for e in ("orders", "payments", "events") if e in staged]
-    out["dim_date"] = date_rows(*times)
+    if times:
+        out["dim_date"] = date_rows(*times)
     if "orders" in staged:
         out["fact_order"] = order_rows(staged["orders"], cust, prod)
     if "payments" in staged and "orders" in staged:
