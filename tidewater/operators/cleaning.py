@@ -54,7 +54,7 @@ def _order(df: DataFrame) -> Column:
     return F.col(ORDER_COL).cast("bigint").alias(ORDER_COL)
 
 
-def parse_customers(raw: DataFrame) -> DataFrame:
+def parse_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-row parsing of the customer drop, before deduplication."""
     return raw.select(
         clean_id(_field(raw, "customer_id")).alias("customer_id"),
@@ -64,10 +64,11 @@ def parse_customers(raw: DataFrame) -> DataFrame:
         clean_text(_field(raw, "city")).alias("city"),
         parse_timestamp(_field(raw, "created_at")).alias("created_at"),
         _order(raw),
+        *keep,
     )
 
 
-def parse_products(raw: DataFrame) -> DataFrame:
+def parse_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_id(_field(raw, "product_id")).alias("product_id"),
         clean_text(_field(raw, "product_name")).alias("product_name"),
@@ -76,10 +77,11 @@ def parse_products(raw: DataFrame) -> DataFrame:
         clean_text(_field(raw, "currency"), "upper").alias("currency"),
         parse_flag(_field(raw, "is_active")).alias("is_active"),
         _order(raw),
+        *keep,
     )
 
 
-def parse_orders(raw: DataFrame) -> DataFrame:
+def parse_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_id(_field(raw, "order_id")).alias("order_id"),
         clean_id(_field(raw, "customer_id")).alias("customer_id"),
@@ -90,10 +92,11 @@ def parse_orders(raw: DataFrame) -> DataFrame:
         parse_timestamp(_field(raw, "order_timestamp")).alias("order_timestamp"),
         clean_text(_field(raw, "status")).alias("status"),
         _order(raw),
+        *keep,
     )
 
 
-def parse_payments(raw: DataFrame) -> DataFrame:
+def parse_payments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_id(_field(raw, "payment_id")).alias("payment_id"),
         clean_id(_field(raw, "order_id")).alias("order_id"),
@@ -102,6 +105,7 @@ def parse_payments(raw: DataFrame) -> DataFrame:
         clean_text(_field(raw, "currency"), "upper").alias("currency"),
         parse_timestamp(_field(raw, "payment_timestamp")).alias("payment_timestamp"),
         _order(raw),
+        *keep,
     )
 
 
@@ -109,7 +113,7 @@ def parse_payments(raw: DataFrame) -> DataFrame:
 BAD_EVENT_ID = "BAD_ID"
 
 
-def parse_events(raw: DataFrame) -> DataFrame:
+def parse_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     kept = raw.where(~_field(raw, "event_id").eqNullSafe(F.lit(BAD_EVENT_ID)))
     return kept.select(
         clean_id(_field(kept, "event_id")).alias("event_id"),
@@ -118,24 +122,29 @@ def parse_events(raw: DataFrame) -> DataFrame:
         parse_timestamp(_field(kept, "event_timestamp")).alias("event_timestamp"),
         clean_id(_field(kept, "product_id")).alias("product_id"),
         _order(kept),
+        *keep,
     )
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """One row per customer id: the first record; rows without an id dropped."""
-    first = first_per_key(parse_customers(raw), "customer_id", ORDER_COL)
+def clean_customers(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per customer id: the first record; rows without an id dropped.
+
+    With ``per`` (for example ``("batch_day",)``) each value of those columns is
+    cleaned on its own, as if each delivery were the only input.
+    """
+    first = first_per_key(parse_customers(raw, per), ["customer_id", *per], ORDER_COL)
     return first.where(F.col("customer_id").isNotNull())
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per product id with a name; null and negative prices stay."""
-    first = first_per_key(parse_products(raw), "product_id", ORDER_COL)
+    first = first_per_key(parse_products(raw, per), ["product_id", *per], ORDER_COL)
     return first.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One valid row per order id; the first record decides before validity filters."""
-    first = first_per_key(parse_orders(raw), "order_id", ORDER_COL)
+    first = first_per_key(parse_orders(raw, per), ["order_id", *per], ORDER_COL)
     return first.where(
         F.col("order_id").isNotNull()
         & F.col("product_id").isNotNull()
@@ -145,9 +154,9 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
+def clean_payments(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One valid row per payment id; unknown or missing orders stay."""
-    first = first_per_key(parse_payments(raw), "payment_id", ORDER_COL)
+    first = first_per_key(parse_payments(raw, per), ["payment_id", *per], ORDER_COL)
     return first.where(
         F.col("payment_id").isNotNull()
         & F.col("payment_timestamp").isNotNull()
@@ -155,9 +164,9 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One valid row per event id, marker rows dropped first."""
-    first = first_per_key(parse_events(raw), "event_id", ORDER_COL)
+    first = first_per_key(parse_events(raw, per), ["event_id", *per], ORDER_COL)
     return first.where(F.col("event_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 

@@ -30,7 +30,8 @@ class TableCount:
     row_count: int | None
 
 
-def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir: str) -> list[TableCount]:
+def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir: str,
+                 after_write=None) -> list[TableCount]:
     """Replace each staging table ``stg_<entity>`` with its cleaned rows.
 
     An entity whose cleaned result is empty is not written and its table keeps
@@ -49,6 +50,8 @@ def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir
         if n > 0:
             spark.read.parquet(incoming).write.mode("overwrite").parquet(target)
         storage.remove_own(spark, incoming)
+        if n > 0 and after_write is not None:
+            after_write(f"stg_{entity}")
         out.append(TableCount(f"stg_{entity}", n if n > 0 else staged_count(spark, target)))
     return out
 
@@ -67,7 +70,8 @@ def read_staged(spark: SparkSession, staging_dir: str, entities=cleaning.ENTITY_
     return out
 
 
-def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: str, run_time: datetime) -> int:
+def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: str, run_time: datetime,
+                 after_write=None) -> int:
     """Run the checks over the staged tables and append the findings to the error log.
 
     Returns the number of findings appended.  A failed log write is reported
@@ -83,6 +87,8 @@ def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: st
     except Exception as exc:  # the load goes on without its log
         log.error("error log write failed: %s", exc)
         return 0
+    if after_write is not None:
+        after_write("error_log")
     return int(obs.get["n"])
 
 
@@ -92,22 +98,25 @@ def run_etl(
     staging_dir: str,
     warehouse_dir: str,
     run_time: datetime,
+    after_write=None,
+    run_id: str | None = None,
 ) -> list[TableCount]:
     """Extract, clean, stage, check, log and load one set of sources.
 
     ``sources`` maps entity names to their raw rows; a missing (None) or empty
     source is skipped and its staging table is left as it was.  When no source
-    has rows the job stops before staging and writes nothing.
+    has rows the job stops before staging and writes nothing.  ``after_write``
+    is called with a table name after every write.
     """
     present = {e: df for e, df in sources.items() if df is not None and not df.isEmpty()}
     if not present:
         raise NoSourceLoaded("no source could be read; nothing was staged")
-    staged_counts = stage_tables(spark, cleaning.clean_all(present), staging_dir)
+    staged_counts = stage_tables(spark, cleaning.clean_all(present), staging_dir, after_write)
     staged = read_staged(spark, staging_dir)
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse(spark, warehouse_dir, after_write)
     wh.ensure_tables()
-    logged = log_findings(spark, staged, wh.path("error_log"), run_time)
-    loads = wh.load(spark, staged, now=run_time)
+    logged = log_findings(spark, staged, wh.path("error_log"), run_time, after_write)
+    loads = wh.load(spark, staged, now=run_time, run_id=run_id or run_time.isoformat())
     return staged_counts + [TableCount("error_log", logged)] + [
         TableCount(r.table_name, r.rows_inserted) for r in loads]
 

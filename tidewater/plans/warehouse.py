@@ -22,6 +22,8 @@ from tidewater.functions.calendar import calendar_columns
 log = logging.getLogger(__name__)
 
 UNKNOWN = "UNKNOWN"
+# Partition column of every warehouse table: the run that inserted the row.
+LOAD_RUN = "load_run"
 INITIAL_MARK = datetime(1900, 1, 1)
 
 SCHEMAS = {
@@ -206,9 +208,16 @@ class LoadResult:
 class Warehouse:
     """Parquet-backed star schema with insert-if-absent loads and load marks."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, after_write=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Called with a table name after every write; lets a caller stop a load
+        # at any point (a failing hook fails the load there).
+        self.after_write = after_write
+
+    def _wrote(self, name: str) -> None:
+        if self.after_write is not None:
+            self.after_write(name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -223,27 +232,58 @@ class Warehouse:
         """Create every missing table with its declared schema."""
         for name in SCHEMAS:
             if not self.exists(name):
-                self.spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))
-
-    def table(self, name: str) -> DataFrame:
+                empty = self.spark.createDataFrame([], SCHEMAS[name])
+                if name in KEYS:
+                    empty = empty.withColumn(LOAD_RUN, F.lit(None).cast("string"))
+                    empty.write.mode("overwrite").partitionBy(LOAD_RUN).parquet(self.path(name))
+                else:
+                    empty.write.mode("overwrite").parquet(self.path(name))
+
+    def table(self, name: str, with_run: bool = False) -> DataFrame:
         """The table as stored now (a fresh file listing on every call)."""
+        cols = _columns(name) + ([LOAD_RUN] if with_run else [])
         if not self.exists(name):
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
-    def insert_if_absent(self, name: str, rows: DataFrame) -> int:
+            empty = self.spark.createDataFrame([], SCHEMAS[name])
+            return empty.withColumn(LOAD_RUN, F.lit(None).cast("string")).select(*cols)
+        if name not in KEYS:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        schema = SCHEMAS[name] + f", {LOAD_RUN} string"
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*cols)
+
+    def insert_if_absent(self, name: str, rows: DataFrame, run_id: str = "initial") -> int:
         """Append rows whose key the table lacks; returns the number appended.
 
-        The new rows are counted by an observation of the write itself, so the
-        anti join against the target is evaluated once, before the append.
+        Rows land in the table's ``load_run`` partition of this run, so a run can
+        later tell which rows it inserted, also across a restart.  The new rows
+        are counted by an observation of the write itself, so the anti join
+        against the target is evaluated once, before the append.
         """
         key = KEYS[name]
         present = self.table(name).select(key)
-        new = rows.select(*_columns(name)).join(present, key, "left_anti")
+        new = rows.select(*_columns(name)).join(present, key, "left_anti").withColumn(LOAD_RUN, F.lit(run_id))
         obs = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
-        new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path(name))
+        (new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(LOAD_RUN)
+         .parquet(self.path(name)))
+        self._wrote(name)
         return int(obs.get["n"])
 
+    def insert_rows_by_run(self, name: str, rows: DataFrame) -> int:
+        """Append rows whose key the table lacks, each into the partition of the
+        run named by its own ``load_run`` column (for replayed loads)."""
+        key = KEYS[name]
+        present = self.table(name).select(key)
+        new = rows.select(*_columns(name), LOAD_RUN).join(present, key, "left_anti")
+        obs = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
+        (new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(LOAD_RUN)
+         .parquet(self.path(name)))
+        self._wrote(name)
+        return int(obs.get["n"])
+
+    def inserted_by(self, name: str, run_id: str) -> int:
+        """Rows the given run inserted (its partition only), placeholders not counted."""
+        rows = self.table(name, with_run=True).where(F.col(LOAD_RUN) == run_id)
+        return rows.where(F.col(KEYS[name]).cast("string") != UNKNOWN).count()
+
     def mark(self, name: str) -> datetime:
         ctl = self.table("etl_control").where(F.col("table_name") == name)
         row = ctl.agg(F.max("last_load_date").alias("m")).first()
@@ -256,20 +296,24 @@ class Warehouse:
     def set_mark(self, name: str, ts: datetime, loaded_at: datetime | None = None) -> None:
         row = [(name, ts, loaded_at or datetime.now())]
         self.spark.createDataFrame(row, SCHEMAS["etl_control"]).write.mode("append").parquet(self.path("etl_control"))
+        self._wrote(f"mark:{name}")
 
-    def load(self, spark: SparkSession, staged: dict[str, DataFrame], now: datetime | None = None) -> list[LoadResult]:
+    def load(self, spark: SparkSession, staged: dict[str, DataFrame], now: datetime | None = None,
+             run_id: str = "initial") -> list[LoadResult]:
         """Placeholders, then dimensions, then facts, from the staged tables.
 
-        Each marked table loads only rows after its mark; after rows were
-        inserted the mark moves to the greatest staged time after the old mark.
-        Data is always written before its mark, so a load stopped at any point
-        can simply be run again.
+        Each marked table loads only rows after its mark; after the run inserted
+        rows the mark moves to the greatest staged time after the old mark.
+        Data is always written before its mark, and whether the run inserted
+        rows is read back from the run's own partition, so a load stopped at
+        any point and started again with the same ``run_id`` ends exactly as an
+        uninterrupted run would.
         """
         self.ensure_tables()
         results: list[LoadResult] = []
         seeded = {
-            "dim_customer": self.insert_if_absent("dim_customer", placeholder_customer(spark)),
-            "dim_product": self.insert_if_absent("dim_product", placeholder_product(spark)),
+            "dim_customer": self.insert_if_absent("dim_customer", placeholder_customer(spark), run_id),
+            "dim_product": self.insert_if_absent("dim_product", placeholder_product(spark), run_id),
         }
 
         def marked_load(name: str, build) -> None:
@@ -278,22 +322,23 @@ class Warehouse:
                 results.append(LoadResult(name, 0))
                 return
             mark = self.mark(name)
-            n = self.insert_if_absent(name, build(mark))
-            if n > 0:
+            n = self.insert_if_absent(name, build(mark), run_id)
+            if n > 0 or self.inserted_by(name, run_id) > 0:
                 newest = after_mark(staged[entity], ts_col, mark).agg(F.max(ts_col).alias("m")).first()["m"]
-                self.set_mark(name, newest)
+                if newest is not None:
+                    self.set_mark(name, newest)
             results.append(LoadResult(name, n))
 
         marked_load("dim_customer", lambda m: customer_rows(staged["customers"], m))
         if "products" in staged:
-            n = self.insert_if_absent("dim_product", product_rows(staged["products"]))
+            n = self.insert_if_absent("dim_product", product_rows(staged["products"]), run_id)
             # The product dimension has no time mark; its mark records the load time.
             self.set_mark("dim_product", now or datetime.now())
             results.append(LoadResult("dim_product", n))
         else:
             results.append(LoadResult("dim_product", 0))
         times = [(staged[e], MARKED_TIME[e]) for e in ("orders", "payments", "events") if e in staged]
-        n = self.insert_if_absent("dim_date", date_rows(*times)) if times else 0
+        n = self.insert_if_absent("dim_date", date_rows(*times), run_id) if times else 0
         results.append(LoadResult("dim_date", n))
         customers = self.table("dim_customer")
         products = self.table("dim_product")
