@@ -20,6 +20,15 @@ _PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 MONEY_TYPE = "decimal(20,8)"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``, a function of a Column.
+
+    Expressions that use a costly input many times (a stripped text matched by
+    several patterns) would otherwise recompute it at every use.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def clean_id(c: Column | str) -> Column:
     """Normalise an id text.
 
@@ -28,13 +37,14 @@ def clean_id(c: Column | str) -> Column:
     '1e3' gives '1000').  Any other text is only stripped, so a blank gives ''
     and case is kept.  Null stays null.  Cleaning a cleaned id returns it.
     """
-    s = strip(c)
+    return let(strip(c), _clean_stripped_id)
+
+
+def _clean_stripped_id(s: Column) -> Column:
     # Plain numbers are handled as text so that any length stays exact.
     int_digits = F.regexp_replace(F.regexp_extract(s, r"^[+-]?([0-9]+)", 1), r"^0+", "")
-    negative = s.startswith("-") & (int_digits != "")
-    plain = F.when(int_digits == "", F.lit("0")).otherwise(
-        F.when(negative, F.concat(F.lit("-"), int_digits)).otherwise(int_digits)
-    )
+    plain = F.when(int_digits == "", F.lit("0")).when(s.startswith("-"), F.concat(F.lit("-"), int_digits)).otherwise(
+        int_digits)
     # Exponent forms go through an exact decimal; a value too large for it
     # keeps its text.
     exp_value = s.try_cast("decimal(38,6)")
@@ -52,8 +62,7 @@ def parse_money(c: Column | str) -> Column:
     Never passes through binary floating point; 'NaN', 'inf', '12,50', 'N/A' and
     other text give null.  More than 8 fractional digits round half away from zero.
     """
-    s = strip(c)
-    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast(MONEY_TYPE))
+    return let(strip(c), lambda s: F.when(s.rlike(DECIMAL_NUMBER), s.try_cast(MONEY_TYPE)))
 
 
 def parse_quantity(c: Column | str) -> Column:
@@ -89,9 +98,20 @@ _ISO = (
 _YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 _AB_YEAR = r"^([0-9]{1,2})([./])([0-9]{1,2})\2([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}))?$"
 
+# A matched text is rewritten to its groups behind this marker, so one regex
+# evaluation yields every field of a layout.
+_MARK = "\u0001"
 
-def _num(s: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(s, pattern, group), F.lit("")).cast("int")
+
+def _groups(s: Column, pattern: str, groups: list[int]) -> Column:
+    """Array of the pattern's groups ('' when a group is absent), or null on no match."""
+    rewritten = F.regexp_replace(s, pattern, _MARK + "|".join(f"${g}" for g in groups))
+    return F.when(rewritten.startswith(_MARK) & ~s.startswith(_MARK),
+                  F.split(F.substring(rewritten, 2, 1 << 30), r"\|", -1))
+
+
+def _int(parts: Column, i: int) -> Column:
+    return F.nullif(parts.getItem(i), F.lit("")).cast("int")
 
 
 def _make(y, mo, d, h, mi, sec) -> Column:
@@ -100,31 +120,32 @@ def _make(y, mo, d, h, mi, sec) -> Column:
     return F.when((y >= 1) & (sec < 60), ts)
 
 
-def parse_timestamp(c: Column | str) -> Column:
-    """Wall-clock time (timestamp_ntz) of a raw time text, or null when invalid."""
-    s = F.upper(strip(c))
-    iso_y = _num(s, _ISO, 1)
-    iso_frac = F.substring(F.concat(F.regexp_extract(s, _ISO, 7), F.lit("000000")), 1, 6)
-    iso_sec = F.concat(
-        F.coalesce(F.nullif(F.regexp_extract(s, _ISO, 6), F.lit("")), F.lit("0")),
-        F.lit("."),
-        iso_frac,
-    ).cast("decimal(8,6)")
-    iso = _make(
-        iso_y, _num(s, _ISO, 2), _num(s, _ISO, 3),
-        F.coalesce(_num(s, _ISO, 4), F.lit(0)), F.coalesce(_num(s, _ISO, 5), F.lit(0)), iso_sec,
-    )
+def _from_iso(p: Column) -> Column:
+    frac = F.substring(F.concat(p.getItem(6), F.lit("000000")), 1, 6)
+    sec = F.concat(F.coalesce(F.nullif(p.getItem(5), F.lit("")), F.lit("0")), F.lit("."), frac).cast("decimal(8,6)")
+    return _make(_int(p, 0), _int(p, 1), _int(p, 2), F.coalesce(_int(p, 3), F.lit(0)),
+                 F.coalesce(_int(p, 4), F.lit(0)), sec)
+
+
+def _from_ymd(p: Column) -> Column:
     zero = F.lit(0)
+    return _make(_int(p, 0), _int(p, 1), _int(p, 2), zero, zero, zero.cast("decimal(8,6)"))
+
+
+def _from_ab(p: Column) -> Column:
+    a, b, y = _int(p, 0), _int(p, 1), _int(p, 2)
+    h, mi = F.coalesce(_int(p, 3), F.lit(0)), F.coalesce(_int(p, 4), F.lit(0))
     zero_sec = F.lit(0).cast("decimal(8,6)")
-    ymd = _make(_num(s, _YMD_SLASH, 1), _num(s, _YMD_SLASH, 2), _num(s, _YMD_SLASH, 3), zero, zero, zero_sec)
-    a, b, y = _num(s, _AB_YEAR, 1), _num(s, _AB_YEAR, 3), _num(s, _AB_YEAR, 4)
-    h = F.coalesce(_num(s, _AB_YEAR, 5), zero)
-    mi = F.coalesce(_num(s, _AB_YEAR, 6), zero)
-    month_first = _make(y, a, b, h, mi, zero_sec)
-    day_first = _make(y, b, a, h, mi, zero_sec)
-    return (
-        F.when(s.rlike(_ISO), iso)
-        .when(s.rlike(_YMD_SLASH), ymd)
-        .when(s.rlike(_AB_YEAR), F.coalesce(month_first, day_first))
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    return F.coalesce(_make(y, a, b, h, mi, zero_sec), _make(y, b, a, h, mi, zero_sec))
+
+
+def _parse_stripped(s: Column) -> Column:
+    iso = let(_groups(s, _ISO, [1, 2, 3, 4, 5, 6, 7]), _from_iso)
+    ymd = let(_groups(s, _YMD_SLASH, [1, 2, 3]), _from_ymd)
+    ab = let(_groups(s, _AB_YEAR, [1, 3, 4, 5, 6]), _from_ab)
+    return F.coalesce(iso, ymd, ab)
+
+
+def parse_timestamp(c: Column | str) -> Column:
+    """Wall-clock time (timestamp_ntz) of a raw time text, or null when invalid."""
+    return let(F.upper(strip(c)), _parse_stripped)

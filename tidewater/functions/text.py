@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (spaces, tabs, no-break
-# spaces, ...).  Spark's trim() removes only the ASCII space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters (property White_Space): tab, line feed,
+# vertical tab, form feed, carriage return, the file/group/record/unit
+# separators, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.  Spark's trim() alone
+# removes only the ASCII space.
+UNICODE_SPACES = (
+    "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Lower-case Latin letters that look like Cyrillic letters, and the Cyrillic
 # letter each one folds into, position by position.
@@ -20,7 +28,7 @@ TRUE_TOKENS = ("true", "1", "t")
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def clean_text(c: Column | str, case: str | None = None) -> Column:
