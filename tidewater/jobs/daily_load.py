@@ -25,6 +25,11 @@ def skipped_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.skipped_late_orders(spark, daily.replay(spark, read_drops(spark, tables_dir)))
 
 
+def daily_load_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each marked table's mark before and after every delivery day of the daily load."""
+    return daily.marks_by_day(spark, daily.replay(spark, read_drops(spark, tables_dir)))
+
+
 def resume_after_failure(spark: SparkSession, tables_dir: str, fail_after: str = "fact_order") -> DataFrame:
     """The daily load stopped once, after a write on a day in the middle of the
     deliveries, and started again at that day; the order facts at the end."""

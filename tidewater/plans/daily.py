@@ -271,6 +271,13 @@ def skipped_late_orders(spark: SparkSession, result: ReplayResult, start: StartS
     return staged.join(F.broadcast(marks), DAY).select("order_id", DAY, "order_timestamp", "mark")
 
 
+def marks_by_day(spark: SparkSession, result: ReplayResult) -> DataFrame:
+    """Each marked table's mark before and after every delivery day it staged rows."""
+    rows = [(table, d, before, after) for table, marks in result.day_marks.items() for d, before, after in marks]
+    return spark.createDataFrame(
+        rows, f"table_name string, {DAY} date, mark_before timestamp_ntz, mark_after timestamp_ntz")
+
+
 def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
     """Write replayed rows into a warehouse, then the marks: data first, marks second.
 
