@@ -69,6 +69,10 @@ def test_replay_equals_one_run_per_day(spark, scratch):
     result = daily.replay(spark, drops)
     daily.apply_replay(replayed, result)
     assert snapshot(replayed) == snapshot(loop)
+    log_cols = ["id", "table_name", "record_id", "error_message", "error_timestamp", "raw_data"]
+    replay_log = sorted(map(tuple, replayed.table("error_log").select(*log_cols).collect()))
+    loop_log = sorted(map(tuple, loop.table("error_log").select(*log_cols).collect()))
+    assert replay_log == loop_log and len(loop_log) > 0
     assert {t: replayed.mark(t) for t in daily.MARKED_TABLES} == {t: loop.mark(t) for t in daily.MARKED_TABLES}
     facts = {r.order_id: r for r in replayed.table("fact_order").collect()}
     # o1 loads on day 1; its later copy on day 2 is already present and moves no mark;

@@ -22,9 +22,10 @@ LOG_SCHEMA = (
 )
 
 
-def _finding(df: DataFrame, table: str, key: str, message: Column, keep: list[str] | None = None) -> DataFrame:
-    fields = [c for c in df.columns]
-    cols = [c for c in (keep or [])] + [
+def _finding(df: DataFrame, table: str, key: str, message: Column, keep: list[str] | None = None,
+             carry: tuple[str, ...] = ()) -> DataFrame:
+    fields = [c for c in df.columns if c not in carry]
+    cols = [c for c in (keep or [])] + list(carry) + [
         F.col(key).alias("record_id"),
         F.lit(table).alias("table_name"),
         message.alias("error_message"),
@@ -52,11 +53,14 @@ def duplicate_keys(df: DataFrame, key: str, table: str, row_id: str = "line_no")
         row_id, "table_name", "record_id", "error_message", "raw_data")
 
 
-def invalid_emails(customers: DataFrame, table: str = "stg_customers") -> DataFrame:
-    """Customers whose email is missing or has no '@'; a missing one prints as 'nan'."""
+def invalid_emails(customers: DataFrame, table: str = "stg_customers", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Customers whose email is missing or has no '@'; a missing one prints as 'nan'.
+
+    ``carry`` columns are passed through but left out of the record's JSON.
+    """
     bad = customers.where(~F.coalesce(F.col("email").contains("@"), F.lit(False)))
     msg = F.concat(F.lit("Invalid email: "), F.coalesce(F.col("email"), F.lit("nan")))
-    return _finding(bad, table, "customer_id", msg)
+    return _finding(bad, table, "customer_id", msg, carry=carry)
 
 
 def orphans(
@@ -67,13 +71,24 @@ def orphans(
     parent_key: str,
     table: str,
     parent_name: str,
+    carry: tuple[str, ...] = (),
+    match: tuple[tuple[str, str], ...] = (),
 ) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key (an anti join)."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    """Child rows whose non-null foreign key matches no parent key (an anti join).
+
+    ``match`` adds (child column, parent column) pairs that must also be equal,
+    so one call checks many (child, parent) table pairs at once; ``carry``
+    columns are passed through but left out of the record's JSON.
+    """
+    extra = [F.col(pc).alias(f"_pm{i}") for i, (_, pc) in enumerate(match)]
+    keys = parent.select(F.col(parent_key).alias("_pk"), *extra).where(F.col("_pk").isNotNull())
     found = child.where(F.col(fk).isNotNull())
-    missing = found.join(keys, found[fk] == keys["_pk"], "left_anti")
+    cond = found[fk] == keys["_pk"]
+    for i, (cc, _) in enumerate(match):
+        cond = cond & (found[cc] == keys[f"_pm{i}"])
+    missing = found.join(keys, cond, "left_anti")
     msg = F.concat(F.lit(f"{fk} "), F.col(fk), F.lit(f" not found in {parent_name}"))
-    return _finding(missing, table, child_key, msg)
+    return _finding(missing, table, child_key, msg, carry=carry)
 
 
 def negative_values(df: DataFrame, col: str, key: str, table: str, keep: list[str] | None = None) -> DataFrame:
@@ -116,13 +131,17 @@ def staged_findings(staged: dict[str, DataFrame]) -> DataFrame | None:
     return out
 
 
-def log_rows(findings: DataFrame, run_time: datetime) -> DataFrame:
-    """Findings as error-log rows: a finding id unique within the run and the run time."""
-    stamp = F.lit(run_time).cast("timestamp_ntz")
+def log_rows(findings: DataFrame, run_time: datetime | Column) -> DataFrame:
+    """Findings as error-log rows: a finding id unique within the run and the run time.
+
+    ``run_time`` is one time for the whole run, or a column when the findings of
+    several runs are logged together.
+    """
+    stamp = run_time if isinstance(run_time, Column) else F.lit(run_time).cast("timestamp_ntz")
     ident = F.sha2(
         F.concat_ws(
             "\u001f",
-            F.lit(run_time.isoformat()),
+            F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
             F.col("table_name"),
             F.coalesce(F.col("record_id"), F.lit("\u0000")),
             F.col("error_message"),

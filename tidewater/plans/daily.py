@@ -34,7 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import cleaning
+from tidewater.operators import cleaning, quality
 from tidewater.operators.dedup import first_per_key
 from tidewater.plans import etl
 from tidewater.plans.warehouse import (
@@ -111,6 +111,8 @@ class ReplayResult:
     day_marks: dict[str, list[tuple[date, datetime, datetime]]]
     final_marks: dict[str, datetime]
     daily: dict[str, DataFrame] = field(default_factory=dict)
+    # Every delivery day with raw rows, cleaned to nothing or not: each one runs.
+    run_days: list[date] = field(default_factory=list)
 
 
 def replay_marked(spark: SparkSession, rows: DataFrame, key: str, ts: str, start_mark: datetime,
@@ -257,7 +259,7 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
 
     for table, marks in day_marks.items():
         final_marks[table] = marks[-1][2] if marks else start.marks[table]
-    return ReplayResult(rows, day_marks, final_marks, daily)
+    return ReplayResult(rows, day_marks, final_marks, daily, delivery_days(ranged))
 
 
 def skipped_late_orders(spark: SparkSession, result: ReplayResult, start: StartState | None = None) -> DataFrame:
@@ -278,6 +280,65 @@ def marks_by_day(spark: SparkSession, result: ReplayResult) -> DataFrame:
         rows, f"table_name string, {DAY} date, mark_before timestamp_ntz, mark_after timestamp_ntz")
 
 
+def replay_error_log(spark: SparkSession, result: ReplayResult) -> DataFrame | None:
+    """The error-log rows one run per delivery day appends.
+
+    Each day's run checks the staging in force that day: for every entity, the
+    rows of its latest day (up to that one) with cleaned rows.  The per-day table
+    of staging days holds one row per delivery day; every finding is computed
+    once per pair of staging days it depends on and then copied to the runs that
+    see that pair.  Repeated-key and negative-value checks find nothing on
+    cleaned staging and are not evaluated.
+    """
+    daily_rows = result.daily
+    entities = [e for e in ("customers", "orders", "payments", "events") if e in daily_rows]
+    staged_days = {e: sorted(r[0] for r in daily_rows[e].select(DAY).distinct().collect()) for e in entities}
+    run_days = result.run_days
+    rows, latest = [], {e: None for e in entities}
+    pos = {e: 0 for e in entities}
+    for d in run_days:
+        for e in entities:
+            days = staged_days[e]
+            while pos[e] < len(days) and days[pos[e]] <= d:
+                latest[e] = days[pos[e]]
+                pos[e] += 1
+        rows.append((d, *(latest[e] for e in entities)))
+    runs = F.broadcast(spark.createDataFrame(rows, f"{DAY} date, " + ", ".join(f"_s_{e} date" for e in entities)))
+    run_time = F.col(DAY).cast("timestamp_ntz")
+
+    def per_run(findings: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
+        cond = [findings[c] == runs[r] for c, r in on]
+        joined = findings.join(runs, cond)
+        return quality.log_rows(joined.select(DAY, *quality.FINDING_COLUMNS), run_time)
+
+    def orphans(child_e: str, child_key: str, fk: str, parent_e: str, parent_key: str) -> DataFrame:
+        # Each (child staging day, parent staging day) pair is checked once.
+        pairs = runs.select(F.col(f"_s_{child_e}").alias("_cs"), F.col(f"_s_{parent_e}").alias("_ps")).where(
+            F.col("_cs").isNotNull() & F.col("_ps").isNotNull()).distinct()
+        child = daily_rows[child_e].withColumnRenamed(DAY, "_cs").join(F.broadcast(pairs), "_cs")
+        parent = daily_rows[parent_e].withColumnRenamed(DAY, "_ps")
+        found = quality.orphans(child, child_key, fk, parent, parent_key, f"stg_{child_e}", parent_e,
+                                carry=("_cs", "_ps"), match=(("_ps", "_ps"),))
+        return per_run(found, [("_cs", f"_s_{child_e}"), ("_ps", f"_s_{parent_e}")])
+
+    parts = []
+    if "customers" in daily_rows:
+        emails = quality.invalid_emails(daily_rows["customers"].withColumnRenamed(DAY, "_sc"), carry=("_sc",))
+        parts.append(per_run(emails, [("_sc", "_s_customers")]))
+        if "orders" in daily_rows:
+            parts.append(orphans("orders", "order_id", "customer_id", "customers", "customer_id"))
+        if "events" in daily_rows:
+            parts.append(orphans("events", "event_id", "customer_id", "customers", "customer_id"))
+    if "payments" in daily_rows and "orders" in daily_rows:
+        parts.append(orphans("payments", "payment_id", "order_id", "orders", "order_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
     """Write replayed rows into a warehouse, then the marks: data first, marks second.
 
@@ -296,6 +357,9 @@ def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
     wh.insert_if_absent("dim_product", placeholder_product(spark), run_id)
     for name in ("dim_customer", "dim_product", "dim_date", "fact_order", "fact_payment", "fact_event"):
         wh.insert_if_absent(name, result.rows[name].drop(DAY), run_id)
+    log = replay_error_log(spark, result)
+    if log is not None:
+        log.write.mode("append").parquet(wh.path("error_log"))
     for table, mark in result.final_marks.items():
         if mark != wh.mark(table):
             wh.set_mark(table, mark)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import calendar_columns
+from tidewater.operators.quality import LOG_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ SCHEMAS = {
     "amount decimal(10,2), currency string, payment_method string",
     "fact_event": "event_id string, customer_id string, product_id string, date_id date, event_type string",
     "etl_control": "table_name string, last_load_date timestamp_ntz, loaded_at timestamp_ntz",
+    "error_log": LOG_SCHEMA,
 }
 KEYS = {
     "dim_customer": "customer_id",
