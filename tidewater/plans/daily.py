@@ -40,6 +40,7 @@ from tidewater.plans import etl
 from tidewater.plans.warehouse import (
     INITIAL_MARK,
     KEYS,
+    LOAD_ORDER,
     UNKNOWN,
     Warehouse,
     date_rows,
@@ -355,7 +356,7 @@ def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
     run_id = f"replay-{days[0]}-{days[-1]}"
     wh.insert_if_absent("dim_customer", placeholder_customer(spark), run_id)
     wh.insert_if_absent("dim_product", placeholder_product(spark), run_id)
-    for name in ("dim_customer", "dim_product", "dim_date", "fact_order", "fact_payment", "fact_event"):
+    for name in LOAD_ORDER:
         wh.insert_if_absent(name, result.rows[name].drop(DAY), run_id)
     log = replay_error_log(spark, result)
     if log is not None:

@@ -8,7 +8,6 @@ is written before the table's mark moves, and a rerun inserts nothing.
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import calendar_columns
 from tidewater.operators.quality import LOG_SCHEMA
 
-log = logging.getLogger(__name__)
 
 UNKNOWN = "UNKNOWN"
 # Partition column of every warehouse table: the run that inserted the row.

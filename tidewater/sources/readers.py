@@ -8,8 +8,6 @@ rows inside a task, so no sort of the data is needed to number it.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,6 @@ from pyspark.sql.window import Window
 from tidewater.functions.text import standardize_name
 from tidewater.sources import xlsx
 
-log = logging.getLogger(__name__)
 
 # Workers decode workbooks with this module, shipped by value.
 cloudpickle.register_pickle_by_value(xlsx)

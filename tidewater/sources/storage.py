@@ -21,16 +21,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist)."""
-    fs, p = _fs_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def size_of(spark: SparkSession, path: str) -> int:
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
