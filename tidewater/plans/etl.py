@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +36,27 @@ def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir
     """Replace each staging table ``stg_<entity>`` with its cleaned rows.
 
     An entity whose cleaned result is empty is not written and its table keeps
-    its previous content.  The rows are first written once to a folder this run
-    creates, counted by an observation of that write, and only a non-empty
-    result replaces the staging table, so the cleaning is never computed twice.
-    A write error fails the job.
+    its previous content.  The cleaned rows are persisted (memory, spilling to
+    disk) while a one-row probe decides whether they are empty, so the write
+    reuses the probe's shuffle output and cached partitions instead of cleaning
+    twice; lost blocks are recomputed from lineage.  A write error fails the job.
     """
     out = []
     for entity, df in cleaned.items():
         target = f"{staging_dir.rstrip('/')}/stg_{entity}"
-        incoming = f"{staging_dir.rstrip('/')}/_incoming/{entity}-{uuid.uuid4().hex}"
-        obs = Observation(f"stage_{entity}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(incoming)
-        n = int(obs.get["n"])
-        if n > 0:
-            spark.read.parquet(incoming).write.mode("overwrite").parquet(target)
-        storage.remove_own(spark, incoming)
-        if n > 0 and after_write is not None:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if kept.isEmpty():
+                out.append(TableCount(f"stg_{entity}", staged_count(spark, target)))
+                continue
+            obs = Observation(f"stage_{entity}_{uuid.uuid4().hex[:8]}")
+            kept.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+            n = int(obs.get["n"])
+        finally:
+            kept.unpersist()
+        if after_write is not None:
             after_write(f"stg_{entity}")
-        out.append(TableCount(f"stg_{entity}", n if n > 0 else staged_count(spark, target)))
+        out.append(TableCount(f"stg_{entity}", n))
     return out
 
 
