@@ -115,3 +115,31 @@ def test_extract_skips_missing_and_empty_sources(spark, scratch):
     assert sorted(sources) == ["customers"]
     assert [tuple(r) for r in report.collect()] == [("customers", 1)]
     assert "line_no" in sources["customers"].columns
+
+
+def test_positions_follow_file_order_across_splits(spark, scratch):
+    n = 3000
+    csv_path = os.path.join(scratch, "big.csv")
+    with open(csv_path, "w", encoding="utf-8") as fh:
+        fh.write("a,b\n")
+        for i in range(n):
+            fh.write(f"{i},{'x' * (i % 17)}\n")
+    xml_path = os.path.join(scratch, "big.xml")
+    with open(xml_path, "w", encoding="utf-8") as fh:
+        fh.write("<d>")
+        for i in range(n):
+            fh.write(f"<g><event><event_id>{i}</event_id><event_type>{'y' * (i % 13)}</event_type></event></g>\n")
+        fh.write("</d>")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        csv_df = readers.read_delimited(spark, csv_path, multiline=False)
+        assert csv_df.rdd.getNumPartitions() > 1
+        csv_rows = csv_df.select("row_pos", "a").collect()
+        xml_rows = readers.read_xml_rows(spark, xml_path, "event", DROP_COLUMNS["events"]).select(
+            "row_pos", "event_id").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r.row_pos, int(r.a)) for r in csv_rows) == [(i + 1, i) for i in range(n)]
+    assert sorted((r.row_pos, int(r.event_id)) for r in xml_rows) == [(i + 1, i) for i in range(n)]
