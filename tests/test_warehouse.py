@@ -89,11 +89,11 @@ def test_replay_equals_one_run_per_day(spark, scratch):
 @pytest.mark.parametrize("stop_at", ["stg_orders", "fact_order", "mark:fact_order"])
 def test_restart_after_stop_matches_uninterrupted(spark, scratch, stop_at):
     drops = day_drops(spark, SPEC)
-    reference = Warehouse(spark, f"{scratch}/ref")
-    daily.apply_replay(reference, daily.replay(spark, drops))
+    uninterrupted = Warehouse(spark, f"{scratch}/ref")
+    daily.apply_replay(uninterrupted, daily.replay(spark, drops))
     wh = daily.resume_after_failure(spark, drops, f"{scratch}/wh", f"{scratch}/stg", D3, stop_at)
-    assert snapshot(wh) == snapshot(reference)
-    assert {t: wh.mark(t) for t in daily.MARKED_TABLES} == {t: reference.mark(t) for t in daily.MARKED_TABLES}
+    assert snapshot(wh) == snapshot(uninterrupted)
+    assert {t: wh.mark(t) for t in daily.MARKED_TABLES} == {t: uninterrupted.mark(t) for t in daily.MARKED_TABLES}
 
 
 def test_full_load_counts_and_rerun_inserts_nothing(spark, scratch, sf0001):

@@ -124,35 +124,57 @@ def load_fact_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Sales reports ------------------------------------------------------------------
+# Each report builds only the parts of the star it reads; the rows it sees are
+# those of a full load.
+
+def _dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cust = _clean(spark, tables_dir, "customers")
+    return warehouse.placeholder_customer(spark).unionByName(
+        warehouse.customer_rows(cust).where(F.col("customer_id") != warehouse.UNKNOWN))
+
+
+def _dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prod = _clean(spark, tables_dir, "products")
+    return warehouse.placeholder_product(spark).unionByName(
+        warehouse.product_rows(prod).where(F.col("product_id") != warehouse.UNKNOWN))
+
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.top_customers(s["fact_order"], s["dim_customer"])
+    customers = _dim_customer(spark, tables_dir)
+    facts = warehouse.order_rows(_clean(spark, tables_dir, "orders"), customers, None)
+    return sales_reports.top_customers(facts, customers)
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.monthly_revenue(s["fact_order"], s["dim_date"])
+    """Revenue per month: no key is read, and every order date is a dimension date."""
+    orders = _clean(spark, tables_dir, "orders")
+    facts = warehouse.order_rows(orders, None, None)
+    return sales_reports.monthly_revenue(facts, warehouse.date_rows((orders, "order_timestamp")))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.top_products(s["fact_order"], s["dim_product"])
+    products = _dim_product(spark, tables_dir)
+    facts = warehouse.order_rows(_clean(spark, tables_dir, "orders"), None, products)
+    return sales_reports.top_products(facts, products)
 
 
 def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.top_products(s["fact_order"], s["dim_product"], approx=True)
+    products = _dim_product(spark, tables_dir)
+    facts = warehouse.order_rows(_clean(spark, tables_dir, "orders"), None, products)
+    return sales_reports.top_products(facts, products, approx=True)
 
 
 def top_customers_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.top_customers_last_activity(s["fact_order"], s["fact_event"])
+    customers = _dim_customer(spark, tables_dir)
+    facts = warehouse.order_rows(_clean(spark, tables_dir, "orders"), customers, None)
+    events = warehouse.event_rows(_clean(spark, tables_dir, "events"), customers, None)
+    return sales_reports.top_customers_last_activity(facts, events)
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return sales_reports.customers_without_orders(s["dim_customer"], s["fact_order"])
+    customers = _dim_customer(spark, tables_dir)
+    facts = warehouse.order_rows(_clean(spark, tables_dir, "orders"), customers, None)
+    return sales_reports.customers_without_orders(customers, facts)
 
 
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:

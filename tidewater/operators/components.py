@@ -2,13 +2,13 @@
 
 Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014).  Plain label propagation needs as many rounds
-as the graph's diameter; the star rounds contract long chains in a logarithmic
+as the graph's diameter; the star rounds shorten long chains in a logarithmic
 number of rounds, so a chain of thousands of links or a hub linked from
 everywhere resolves in a few dozen shuffles.
 
-Edges are kept oriented from the larger node to the smaller.  Every round is
-checkpointed into the session's shared checkpoint folder, which cuts the lineage
-and lets a lost executor recompute only the current round.
+Edges are kept oriented from the larger node to the smaller.  Every second
+round is checkpointed into the session's shared checkpoint folder, which cuts
+the lineage and lets a lost executor recompute only the last two rounds.
 """
 
 from __future__ import annotations
@@ -69,13 +69,18 @@ def component_roots(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -
     """
     shared_dir(nodes.sparkSession)
     current = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = small_star(large_star(current)).checkpoint(eager=True)
-    else:
-        if not _is_star_forest(current):
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds >= max_rounds:
             raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
+        # Two rounds between checks: a star forest is a fixed point of both
+        # steps, so a round past convergence changes nothing.
+        current = small_star(large_star(current))
+        rounds += 1
+        if rounds < max_rounds:
+            current = small_star(large_star(current))
+            rounds += 1
+        current = current.checkpoint(eager=True)
     labels = current.select(F.col("src").alias("id"), F.col("dst").alias("root"))
     return nodes.join(labels, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
 

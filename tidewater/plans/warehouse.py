@@ -120,14 +120,20 @@ def resolve_key(df: DataFrame, col: str, keys: DataFrame, key_col: str) -> DataF
 
 def order_rows(
     stg_orders: DataFrame,
-    customer_keys: DataFrame,
-    product_keys: DataFrame,
+    customer_keys: DataFrame | None,
+    product_keys: DataFrame | None,
     mark: datetime | None = INITIAL_MARK,
 ) -> DataFrame:
-    """Order facts: resolved keys, date, prices to cents, total from the exact price."""
+    """Order facts: resolved keys, date, prices to cents, total from the exact price.
+
+    A report that reads neither key may pass None for its dimension and skip
+    that join; the key column then holds the staged value.
+    """
     o = after_mark(stg_orders, "order_timestamp", mark)
-    o = resolve_key(o, "customer_id", customer_keys, "customer_id")
-    o = resolve_key(o, "product_id", product_keys, "product_id")
+    if customer_keys is not None:
+        o = resolve_key(o, "customer_id", customer_keys, "customer_id")
+    if product_keys is not None:
+        o = resolve_key(o, "product_id", product_keys, "product_id")
     return o.select(
         "order_id", "customer_id", "product_id",
         F.to_date("order_timestamp").alias("date_id"),
@@ -159,13 +165,15 @@ def payment_rows(
 
 def event_rows(
     stg_events: DataFrame,
-    customer_keys: DataFrame,
-    product_keys: DataFrame,
+    customer_keys: DataFrame | None,
+    product_keys: DataFrame | None,
     mark: datetime | None = INITIAL_MARK,
 ) -> DataFrame:
     e = after_mark(stg_events, "event_timestamp", mark)
-    e = resolve_key(e, "customer_id", customer_keys, "customer_id")
-    e = resolve_key(e, "product_id", product_keys, "product_id")
+    if customer_keys is not None:
+        e = resolve_key(e, "customer_id", customer_keys, "customer_id")
+    if product_keys is not None:
+        e = resolve_key(e, "product_id", product_keys, "product_id")
     return e.select(
         "event_id", "customer_id", "product_id",
         F.to_date("event_timestamp").alias("date_id"), "event_type",
