@@ -53,8 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  Only when neither is set, as in a local session, a fresh
-    local folder is made and registered as the checkpoint folder.
+    checkpoint folder).  Only a local session without one gets a fresh local
+    folder; on a cluster a missing setting is an error, since a machine-local
+    folder would not be shared by the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
