@@ -6,8 +6,12 @@ import io
 import json
 import os
 import zipfile
+from datetime import datetime
 from xml.sax.saxutils import escape
 
+import pytest
+
+from tidewater.plans import etl
 from tidewater.sources import extract, readers
 from tidewater.sources.tables import DROP_COLUMNS
 
@@ -143,3 +147,21 @@ def test_positions_follow_file_order_across_splits(spark, scratch):
         spark.conf.set(key, before)
     assert sorted((r.row_pos, int(r.a)) for r in csv_rows) == [(i + 1, i) for i in range(n)]
     assert sorted((r.row_pos, int(r.event_id)) for r in xml_rows) == [(i + 1, i) for i in range(n)]
+
+
+def test_load_job_from_a_delivery_folder(spark, scratch):
+    folder = os.path.join(scratch, "delivery")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "customers.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Customer ID,Full Name, Email ,Phone,City,Created At\n1,Ann,ann@x,,Town,2024-01-01 10:00:00\n"
+                 "1.0,Ann again,b@x,,Town,2024-01-02\n2,Bob,nope,,,2024-01-03\n")
+    with open(os.path.join(folder, "payments.csv"), "w", encoding="utf-8") as fh:
+        fh.write("payment_id^order_id^payment_method^amount^currency^payment_timestamp\n"
+                 "p1^o9^card^5^rub^2024-01-05 10:00:00\n")
+    counts = {c.table_name: c.row_count for c in etl.run_etl_from_folder(
+        spark, folder, os.path.join(scratch, "stg"), os.path.join(scratch, "wh"), datetime(2024, 2, 1))}
+    assert counts["stg_customers"] == 2 and counts["stg_payments"] == 1 and "stg_orders" not in counts
+    assert counts["dim_customer"] == 3 and counts["error_log"] == 1 and counts["fact_order"] == 0
+    with pytest.raises(etl.NoSourceLoaded):
+        etl.run_etl_from_folder(spark, os.path.join(scratch, "empty"), os.path.join(scratch, "stg2"),
+                                os.path.join(scratch, "wh2"), datetime(2024, 2, 1))

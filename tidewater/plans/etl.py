@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning, quality
 from tidewater.plans.warehouse import Warehouse
-from tidewater.sources import storage
+from tidewater.sources import extract, storage
 
 log = logging.getLogger(__name__)
 
@@ -129,6 +129,19 @@ class NoSourceLoaded(RuntimeError):
     """Raised when a run finds no readable, non-empty source."""
 
 
+def run_etl_from_folder(spark: SparkSession, folder: str, staging_dir: str, warehouse_dir: str,
+                        run_time: datetime, after_write=None) -> list[TableCount]:
+    """The load job over one delivery folder of source files (see ``sources.extract``).
+
+    Missing, unreadable and empty files are skipped; with none readable the job
+    stops before staging.
+    """
+    sources, _report = extract.extract_sources(spark, folder)
+    if not sources:
+        raise NoSourceLoaded(f"no source in {folder} could be read; nothing was staged")
+    return run_etl(spark, sources, staging_dir, warehouse_dir, run_time, after_write)
+
+
 def counts_frame(spark: SparkSession, counts: list[TableCount], value: str = "row_count") -> DataFrame:
     return spark.createDataFrame([(c.table_name, c.row_count) for c in counts], f"table_name string, {value} bigint")
 
