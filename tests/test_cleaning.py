@@ -132,3 +132,15 @@ def test_checks_find_nothing_on_clean_data(spark, sf0001):
     assert quality.duplicate_keys(cust, "customer_id", "stg_customers").count() == 0
     orders = cleaning.clean_orders(read_drop(spark, sf0001, "orders"))
     assert quality.negative_values(orders, "unit_price", "order_id", "stg_orders").count() == 0
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    # A third of the rows share one key; the rest are distinct.
+    rows = [{"order_id": "7" if i % 3 == 0 else str(1000 + i), "product_id": "p", "quantity": "1",
+             "unit_price": str(i % 5), "order_timestamp": "2024-01-01"} for i in range(3000)]
+    df = drop(spark, "orders", rows).repartition(6)
+    out = cleaning.clean_orders(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
+    got = {r.order_id: r.line_no for r in out.collect()}
+    assert got["7"] == 1 and len(got) == 2001
