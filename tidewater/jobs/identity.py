@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.jobs.sales import CLEAN_PRODUCTS_SQL
 from tidewater.operators import cleaning, components, matching
 from tidewater.sources.tables import read_drop, read_table
 
@@ -47,3 +48,11 @@ WITH f AS (
 SELECT artist_id, name, clean_name, min(artist_id) OVER (PARTITION BY clean_name) AS new_id
 FROM f ORDER BY artist_id
 """
+
+# Reference SQL (DuckDB) for the duplicate product groups job.
+DUPLICATE_GROUPS_SQL = f"""
+WITH cp AS ({CLEAN_PRODUCTS_SQL})
+SELECT product_name, category, count(*) AS size, min(product_id) AS min_id,
+       count(*) * (count(*) - 1) // 2 AS pairs
+FROM cp GROUP BY product_name, category HAVING count(*) >= 2
+"""

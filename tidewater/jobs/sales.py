@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import UNICODE_SPACES
 from tidewater.operators import cleaning, quality
 from tidewater.plans import sales_reports, warehouse
 from tidewater.sources.tables import read_drop, read_drops
@@ -194,3 +195,70 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# product cleaning and the product dimension; tests compare the jobs with it.
+
+def _sql_strip(col: str) -> str:
+    return f"trim({col}, '{UNICODE_SPACES}')"
+
+
+def _sql_clean_id(col: str) -> str:
+    s = _sql_strip(col)
+    digits = f"ltrim(regexp_extract({s}, '^[+-]?([0-9]+)', 1), '0')"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL "
+        f"WHEN regexp_full_match({s}, '[+-]?[0-9]+([.][0-9]*)?') THEN "
+        f"CASE WHEN {digits} = '' THEN '0' WHEN starts_with({s}, '-') THEN '-' || {digits} ELSE {digits} END "
+        f"WHEN regexp_full_match({s}, '[+-]?[0-9]+([.][0-9]*)?[eE][+-]?[0-9]+') THEN "
+        f"coalesce(CAST(CAST(trunc(try_cast({s} AS DECIMAL(38,6))) AS DECIMAL(38,0)) AS VARCHAR), {s}) "
+        f"ELSE {s} END"
+    )
+
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH parsed AS (
+  SELECT {_sql_clean_id('product_id')} AS product_id,
+         nullif({_sql_strip('product_name')}, '') AS product_name,
+         nullif({_sql_strip('category')}, '') AS category,
+         CASE WHEN regexp_full_match({_sql_strip('price')}, '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?')
+              THEN try_cast({_sql_strip('price')} AS DECIMAL(20,8)) END AS price,
+         nullif(upper({_sql_strip('currency')}), '') AS currency,
+         coalesce(lower(is_active) IN ('true', '1', 't'), false) AS is_active,
+         line_no
+  FROM raw_products
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY line_no) AS rn FROM parsed
+)
+SELECT product_id, product_name, category, price, currency, is_active, line_no
+FROM ranked WHERE rn = 1 AND product_id IS NOT NULL AND product_name IS NOT NULL
+"""
+
+LOAD_DIM_PRODUCT_SQL = f"""
+WITH cp AS ({CLEAN_PRODUCTS_SQL})
+SELECT 'UNKNOWN' AS product_id, 'Unknown Product' AS product_name, NULL AS category,
+       CAST(NULL AS DECIMAL(10,2)) AS price, NULL AS currency, CAST(NULL AS BOOLEAN) AS is_active
+UNION ALL
+SELECT product_id, product_name, category, CAST(price AS DECIMAL(10,2)), currency, is_active
+FROM cp WHERE product_id <> 'UNKNOWN'
+"""
+
+_ID_SOURCES = [("raw_customers", "customer_id"), ("raw_products", "product_id"), ("raw_orders", "order_id"),
+               ("raw_orders", "customer_id"), ("raw_orders", "product_id"), ("raw_payments", "payment_id"),
+               ("raw_payments", "order_id"), ("raw_events", "event_id"), ("raw_events", "customer_id"),
+               ("raw_events", "product_id")]
+
+CLEAN_ID_MAP_SQL = f"""
+WITH ids AS ({" UNION ".join(f"SELECT {c} AS raw_id FROM {t}" for t, c in _ID_SOURCES)})
+SELECT raw_id, {_sql_clean_id('raw_id')} AS clean_id FROM ids WHERE raw_id IS NOT NULL
+"""
+
+PARSE_MONEY_MAP_SQL = f"""
+WITH v AS (SELECT price AS raw_value FROM raw_products UNION SELECT unit_price FROM raw_orders
+           UNION SELECT amount FROM raw_payments)
+SELECT raw_value,
+       CASE WHEN regexp_full_match({_sql_strip('raw_value')}, '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?')
+            THEN try_cast({_sql_strip('raw_value')} AS DECIMAL(20,8)) END AS value
+FROM v WHERE raw_value IS NOT NULL
+"""
