@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 import brute
 from conftest import data_dir
@@ -144,3 +146,18 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert "partial_min" in plan
     got = {r.order_id: r.line_no for r in out.collect()}
     assert got["7"] == 1 and len(got) == 2001
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["1", "1.0", " 2 ", "3", None, "", "x"]),
+                          st.sampled_from(["5", "-1", "two", None, "2.7"]),
+                          st.sampled_from(["2024-01-01", "31.02.2024", None, "01/02/2024 10:00"])),
+                min_size=1, max_size=40),
+       st.integers(1, 7))
+def test_cleaning_does_not_depend_on_partitioning(spark, rows, parts):
+    fields = [{"order_id": o, "product_id": "p", "quantity": q, "unit_price": "1", "order_timestamp": t}
+              for o, q, t in rows]
+    df = drop(spark, "orders", fields).repartition(parts)
+    expected = brute.clean_orders([r.asDict() for r in drop(spark, "orders", fields).collect()])
+    got = [r.asDict() for r in cleaning.clean_orders(df).collect()]
+    assert sorted(got, key=lambda r: r["order_id"]) == sorted(expected, key=lambda r: r["order_id"])
