@@ -262,3 +262,149 @@ SELECT raw_value,
             THEN try_cast({_sql_strip('raw_value')} AS DECIMAL(20,8)) END AS value
 FROM v WHERE raw_value IS NOT NULL
 """
+
+
+# The time-parsing rule in DuckDB SQL: the same layouts as
+# tidewater.functions.parsing.parse_timestamp (no back-references, so the two
+# day-month separators are separate patterns).
+_SQL_ISO = (r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:[.]([0-9]+))?)?"
+            r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?")
+_SQL_YMD = r"([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})"
+_SQL_AB = [r"([0-9]{1,2})[.]([0-9]{1,2})[.]([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}))?",
+           r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}))?"]
+
+
+def _sql_ts_build(y: str, mo: str, d: str, h: str, mi: str, sec: str, frac: str) -> str:
+    def num(x: str) -> str:
+        return f"coalesce(nullif({x}, ''), '0')"
+
+    text = (f"lpad({y}, 4, '0') || '-' || lpad({mo}, 2, '0') || '-' || lpad({d}, 2, '0') || ' ' || "
+            f"lpad({num(h)}, 2, '0') || ':' || lpad({num(mi)}, 2, '0') || ':' || lpad({num(sec)}, 2, '0') || '.' || "
+            f"rpad(substr({frac}, 1, 6), 6, '0')")
+    return (f"CASE WHEN try_cast({y} AS INTEGER) >= 1 AND try_cast({num(h)} AS INTEGER) < 24 "
+            f"AND try_cast({num(mi)} AS INTEGER) < 60 AND try_cast({num(sec)} AS INTEGER) < 60 "
+            f"THEN try_cast({text} AS TIMESTAMP) END")
+
+
+def _sql_ts(col: str) -> str:
+    s = f"upper({_sql_strip(col)})"
+
+    def g(pattern: str, i: int) -> str:
+        return f"regexp_extract({s}, '^{pattern}$', {i})"
+
+    iso = _sql_ts_build(*(g(_SQL_ISO, i) for i in range(1, 8)))
+    ymd = _sql_ts_build(g(_SQL_YMD, 1), g(_SQL_YMD, 2), g(_SQL_YMD, 3), "''", "''", "''", "''")
+    parts = [f"CASE WHEN regexp_full_match({s}, '{_SQL_ISO}') THEN {iso} END",
+             f"CASE WHEN regexp_full_match({s}, '{_SQL_YMD}') THEN {ymd} END"]
+    for pat in _SQL_AB:
+        a, b, y, h, mi = (g(pat, i) for i in range(1, 6))
+        month_first = _sql_ts_build(y, a, b, h, mi, "''", "''")
+        day_first = _sql_ts_build(y, b, a, h, mi, "''", "''")
+        parts.append(f"CASE WHEN regexp_full_match({s}, '{pat}') THEN coalesce({month_first}, {day_first}) END")
+    return f"coalesce({', '.join(parts)})"
+
+
+PARSE_TIMESTAMP_MAP_SQL = f"""
+WITH v AS (SELECT created_at AS raw_ts FROM raw_customers UNION SELECT order_timestamp FROM raw_orders
+           UNION SELECT payment_timestamp FROM raw_payments UNION SELECT event_timestamp FROM raw_events)
+SELECT raw_ts, {_sql_ts('raw_ts')} AS ts FROM v WHERE raw_ts IS NOT NULL
+"""
+
+CLEAN_EVENTS_SQL = f"""
+WITH parsed AS (
+  SELECT {_sql_clean_id('event_id')} AS event_id, {_sql_clean_id('customer_id')} AS customer_id,
+         nullif(lower({_sql_strip('event_type')}), '') AS event_type,
+         {_sql_ts('event_timestamp')} AS event_timestamp, {_sql_clean_id('product_id')} AS product_id, line_no
+  FROM raw_events WHERE event_id IS DISTINCT FROM 'BAD_ID'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY line_no) AS rn FROM parsed
+)
+SELECT event_id, customer_id, event_type, event_timestamp, product_id, line_no
+FROM ranked WHERE rn = 1 AND event_id IS NOT NULL AND event_timestamp IS NOT NULL
+"""
+
+
+def _sql_money(col: str) -> str:
+    s = _sql_strip(col)
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?') "
+            f"THEN try_cast({s} AS DECIMAL(20,8)) END")
+
+
+def _sql_first(parsed: str, key: str, cols: str, where: str) -> str:
+    return (f"WITH parsed AS ({parsed}), ranked AS (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY line_no) AS rn FROM parsed) SELECT {cols} FROM ranked WHERE rn = 1 AND {where}")
+
+
+CLEAN_CUSTOMERS_SQL = _sql_first(
+    f"SELECT {_sql_clean_id('customer_id')} AS customer_id, nullif({_sql_strip('full_name')}, '') AS full_name, "
+    f"nullif(lower({_sql_strip('email')}), '') AS email, nullif({_sql_strip('phone')}, '') AS phone, "
+    f"nullif({_sql_strip('city')}, '') AS city, {_sql_ts('created_at')} AS created_at, line_no FROM raw_customers",
+    "customer_id", "customer_id, full_name, email, phone, city, created_at, line_no", "customer_id IS NOT NULL")
+
+CLEAN_ORDERS_SQL = _sql_first(
+    f"SELECT {_sql_clean_id('order_id')} AS order_id, {_sql_clean_id('customer_id')} AS customer_id, "
+    f"{_sql_clean_id('product_id')} AS product_id, "
+    f"coalesce(try_cast(trunc({_sql_money('quantity')}) AS INTEGER), 0) AS quantity, "
+    f"{_sql_money('unit_price')} AS unit_price, nullif(upper({_sql_strip('currency')}), '') AS currency, "
+    f"{_sql_ts('order_timestamp')} AS order_timestamp, nullif({_sql_strip('status')}, '') AS status, line_no "
+    f"FROM raw_orders",
+    "order_id", "order_id, customer_id, product_id, quantity, unit_price, currency, order_timestamp, status, line_no",
+    "order_id IS NOT NULL AND product_id IS NOT NULL AND order_timestamp IS NOT NULL AND quantity >= 0 "
+    "AND unit_price >= 0")
+
+CLEAN_PAYMENTS_SQL = _sql_first(
+    f"SELECT {_sql_clean_id('payment_id')} AS payment_id, {_sql_clean_id('order_id')} AS order_id, "
+    f"nullif({_sql_strip('payment_method')}, '') AS payment_method, {_sql_money('amount')} AS amount, "
+    f"nullif(upper({_sql_strip('currency')}), '') AS currency, {_sql_ts('payment_timestamp')} AS payment_timestamp, "
+    f"line_no FROM raw_payments",
+    "payment_id", "payment_id, order_id, payment_method, amount, currency, payment_timestamp, line_no",
+    "payment_id IS NOT NULL AND payment_timestamp IS NOT NULL AND amount >= 0")
+
+LOAD_DIM_CUSTOMER_SQL = f"""
+WITH cc AS ({CLEAN_CUSTOMERS_SQL})
+SELECT 'UNKNOWN' AS customer_id, 'Unknown Customer' AS full_name, NULL AS email, NULL AS city,
+       CAST(NULL AS TIMESTAMP) AS created_at
+UNION ALL
+SELECT customer_id, full_name, email, city, created_at FROM cc
+WHERE created_at > TIMESTAMP '1900-01-01 00:00:00' AND customer_id <> 'UNKNOWN'
+"""
+
+LOAD_FACT_ORDER_SQL = f"""
+WITH co AS ({CLEAN_ORDERS_SQL}), dc AS ({LOAD_DIM_CUSTOMER_SQL}), dp AS ({LOAD_DIM_PRODUCT_SQL})
+SELECT co.order_id, CASE WHEN dc.customer_id IS NULL THEN 'UNKNOWN' ELSE co.customer_id END AS customer_id,
+       CASE WHEN dp.product_id IS NULL THEN 'UNKNOWN' ELSE co.product_id END AS product_id,
+       CAST(co.order_timestamp AS DATE) AS date_id, co.quantity, CAST(co.unit_price AS DECIMAL(10,2)) AS unit_price,
+       CAST(co.quantity * co.unit_price AS DECIMAL(10,2)) AS total_amount, co.status
+FROM co LEFT JOIN dc ON co.customer_id = dc.customer_id LEFT JOIN dp ON co.product_id = dp.product_id
+WHERE co.order_timestamp > TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH f AS ({LOAD_FACT_ORDER_SQL}), dc AS ({LOAD_DIM_CUSTOMER_SQL})
+SELECT dc.customer_id, dc.full_name, CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS total_spent
+FROM f JOIN dc ON f.customer_id = dc.customer_id
+GROUP BY dc.customer_id, dc.full_name ORDER BY total_spent DESC, dc.customer_id LIMIT 10
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH f AS ({LOAD_FACT_ORDER_SQL})
+SELECT CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
+       monthname(date_id) AS month_name, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM f GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH f AS ({LOAD_FACT_ORDER_SQL}), dp AS ({LOAD_DIM_PRODUCT_SQL})
+SELECT dp.product_id, dp.product_name, dp.category, CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS number_of_orders
+FROM f JOIN dp ON f.product_id = dp.product_id
+GROUP BY dp.product_id, dp.product_name, dp.category
+ORDER BY total_quantity_sold DESC, dp.product_id LIMIT 10
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = f"""
+WITH f AS ({LOAD_FACT_ORDER_SQL}), dc AS ({LOAD_DIM_CUSTOMER_SQL})
+SELECT dc.customer_id, dc.full_name, dc.email, dc.created_at FROM dc
+WHERE dc.customer_id <> 'UNKNOWN' AND NOT EXISTS (SELECT 1 FROM f WHERE f.customer_id = dc.customer_id)
+ORDER BY dc.customer_id
+"""
