@@ -408,3 +408,59 @@ SELECT dc.customer_id, dc.full_name, dc.email, dc.created_at FROM dc
 WHERE dc.customer_id <> 'UNKNOWN' AND NOT EXISTS (SELECT 1 FROM f WHERE f.customer_id = dc.customer_id)
 ORDER BY dc.customer_id
 """
+
+LOAD_DIM_DATE_SQL = f"""
+WITH co AS ({CLEAN_ORDERS_SQL}), cp AS ({CLEAN_PAYMENTS_SQL}), ce AS ({CLEAN_EVENTS_SQL}),
+d AS (SELECT CAST(order_timestamp AS DATE) AS date_id FROM co UNION SELECT CAST(payment_timestamp AS DATE) FROM cp
+      UNION SELECT CAST(event_timestamp AS DATE) FROM ce)
+SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(quarter(date_id) AS INTEGER) AS quarter,
+       CAST(month(date_id) AS INTEGER) AS month, CAST(day(date_id) AS INTEGER) AS day,
+       CAST(isodow(date_id) AS INTEGER) AS day_of_week, dayname(date_id) AS day_name, monthname(date_id) AS month_name
+FROM d WHERE date_id IS NOT NULL
+"""
+
+LOAD_FACT_EVENT_SQL = f"""
+WITH ce AS ({CLEAN_EVENTS_SQL}), dc AS ({LOAD_DIM_CUSTOMER_SQL}), dp AS ({LOAD_DIM_PRODUCT_SQL})
+SELECT ce.event_id, CASE WHEN dc.customer_id IS NULL THEN 'UNKNOWN' ELSE ce.customer_id END AS customer_id,
+       CASE WHEN dp.product_id IS NULL THEN 'UNKNOWN' ELSE ce.product_id END AS product_id,
+       CAST(ce.event_timestamp AS DATE) AS date_id, ce.event_type
+FROM ce LEFT JOIN dc ON ce.customer_id = dc.customer_id LEFT JOIN dp ON ce.product_id = dp.product_id
+WHERE ce.event_timestamp > TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+LOAD_FACT_PAYMENT_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_SQL}), co AS ({CLEAN_ORDERS_SQL}), dc AS ({LOAD_DIM_CUSTOMER_SQL})
+SELECT cp.payment_id, cp.order_id, CASE WHEN dc.customer_id IS NULL THEN 'UNKNOWN' ELSE co.customer_id END AS customer_id,
+       CAST(cp.payment_timestamp AS DATE) AS date_id, CAST(cp.amount AS DECIMAL(10,2)) AS amount, cp.currency,
+       cp.payment_method
+FROM cp LEFT JOIN co ON cp.order_id = co.order_id LEFT JOIN dc ON co.customer_id = dc.customer_id
+WHERE cp.payment_timestamp > TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+HIGH_WATER_MARKS_SQL = f"""
+WITH cc AS ({CLEAN_CUSTOMERS_SQL}), co AS ({CLEAN_ORDERS_SQL}), cp AS ({CLEAN_PAYMENTS_SQL}), ce AS ({CLEAN_EVENTS_SQL})
+SELECT 'dim_customer' AS table_name, coalesce(max(created_at) FILTER (WHERE created_at > TIMESTAMP '1900-01-01'),
+       TIMESTAMP '1900-01-01') AS last_load_date FROM cc
+UNION ALL SELECT 'fact_order', coalesce(max(order_timestamp), TIMESTAMP '1900-01-01') FROM co
+UNION ALL SELECT 'fact_payment', coalesce(max(payment_timestamp), TIMESTAMP '1900-01-01') FROM cp
+UNION ALL SELECT 'fact_event', coalesce(max(event_timestamp), TIMESTAMP '1900-01-01') FROM ce
+"""
+
+TOP_CUSTOMERS_LAST_ACTIVITY_SQL = f"""
+WITH f AS ({LOAD_FACT_ORDER_SQL}), e AS ({LOAD_FACT_EVENT_SQL}),
+top AS (SELECT customer_id, sum(total_amount) AS spent FROM f GROUP BY customer_id
+        ORDER BY spent DESC, customer_id LIMIT 5)
+SELECT top.customer_id, max(e.date_id) AS last_activity_date
+FROM top LEFT JOIN e ON top.customer_id = e.customer_id
+GROUP BY top.customer_id, top.spent ORDER BY top.spent DESC, top.customer_id
+"""
+
+CLEANING_AUDIT_SQL = f"""
+SELECT entity, rows_in, rows_kept, rows_in - rows_kept AS rows_dropped FROM (
+  SELECT 'customers' AS entity, (SELECT count(*) FROM raw_customers) AS rows_in,
+         (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS rows_kept
+  UNION ALL SELECT 'products', (SELECT count(*) FROM raw_products), (SELECT count(*) FROM ({CLEAN_PRODUCTS_SQL}))
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM raw_orders), (SELECT count(*) FROM ({CLEAN_ORDERS_SQL}))
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM raw_payments), (SELECT count(*) FROM ({CLEAN_PAYMENTS_SQL}))
+  UNION ALL SELECT 'events', (SELECT count(*) FROM raw_events), (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})))
+"""
