@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.jobs.sales import CLEAN_PRODUCTS_SQL
+from tidewater.jobs.sales import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL
 from tidewater.operators import cleaning, components, matching
 from tidewater.sources.tables import read_drop, read_table
 
@@ -56,3 +56,11 @@ SELECT product_name, category, count(*) AS size, min(product_id) AS min_id,
        count(*) * (count(*) - 1) // 2 AS pairs
 FROM cp GROUP BY product_name, category HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB) for the customer name matching job.
+CUSTOMER_NAME_CANONICAL_SQL = f"""
+WITH cc AS ({CLEAN_CUSTOMERS_SQL}),
+f AS (SELECT customer_id,
+             translate(lower(coalesce(full_name, '')), 'abcehkmoptxyuin', 'авсенкмортхууип') AS clean_name FROM cc)
+SELECT customer_id, clean_name, min(customer_id) OVER (PARTITION BY clean_name) AS new_id FROM f
+"""

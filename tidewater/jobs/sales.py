@@ -464,3 +464,27 @@ SELECT entity, rows_in, rows_kept, rows_in - rows_kept AS rows_dropped FROM (
   UNION ALL SELECT 'payments', (SELECT count(*) FROM raw_payments), (SELECT count(*) FROM ({CLEAN_PAYMENTS_SQL}))
   UNION ALL SELECT 'events', (SELECT count(*) FROM raw_events), (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})))
 """
+
+STAGE_TABLES_SQL = f"""
+SELECT 'stg_customers' AS table_name, (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS row_count
+UNION ALL SELECT 'stg_products', (SELECT count(*) FROM ({CLEAN_PRODUCTS_SQL}))
+UNION ALL SELECT 'stg_orders', (SELECT count(*) FROM ({CLEAN_ORDERS_SQL}))
+UNION ALL SELECT 'stg_payments', (SELECT count(*) FROM ({CLEAN_PAYMENTS_SQL}))
+UNION ALL SELECT 'stg_events', (SELECT count(*) FROM ({CLEAN_EVENTS_SQL}))
+"""
+
+LOAD_WAREHOUSE_SQL = f"""
+SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM ({LOAD_DIM_CUSTOMER_SQL})) AS rows_inserted
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM ({LOAD_DIM_PRODUCT_SQL}))
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM ({LOAD_DIM_DATE_SQL}))
+UNION ALL SELECT 'fact_order', (SELECT count(*) FROM ({LOAD_FACT_ORDER_SQL}))
+UNION ALL SELECT 'fact_payment', (SELECT count(*) FROM ({LOAD_FACT_PAYMENT_SQL}))
+UNION ALL SELECT 'fact_event', (SELECT count(*) FROM ({LOAD_FACT_EVENT_SQL}))
+"""
+
+MONTHLY_REVENUE_STREAM_SQL = f"""
+WITH co AS ({CLEAN_ORDERS_SQL})
+SELECT strftime(order_timestamp, '%Y-%m') AS year_month,
+       CAST(sum(CAST(quantity * unit_price AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue, count(*) AS orders
+FROM co GROUP BY 1 ORDER BY 1
+"""
