@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import unused
 from tidewater.sources.tables import shared_dir
 
 # Bytes of words: digits, letters (A-Z made lower case) and every byte of a non-ASCII character.
@@ -166,6 +167,6 @@ def is_contaminated(hits: str = "benchmark_hits", min_share_of_words: float = 0.
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_share_of_words: float = 0.05,
                         **options) -> DataFrame:
     """The documents without those that the benchmark contaminates, their columns unchanged."""
-    hits = "_benchmark_hits"
+    (hits,) = unused(docs, "_benchmark_hits")
     found = find_benchmark_passages(docs, benchmark, output=hits, **options)
     return found.where(~is_contaminated(hits, min_share_of_words)).select(*[f"`{c}`" for c in docs.columns])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import unused
 from tidewater.llm.exchange import sum_counts
 from tidewater.llm.word_hashes import hash_words, run_hashes, text_groups
 from tidewater.sources.tables import shared_dir
@@ -152,5 +153,5 @@ def resample(docs: DataFrame, model: ImportanceModel, doc_id: str = "doc_id", te
 
 def keep_selected(docs: DataFrame, model: ImportanceModel, **options) -> DataFrame:
     """The selected documents, their columns unchanged."""
-    drawn = resample(docs, model, output="_importance", **options)
-    return drawn.where("_importance.selected").select(*[f"`{c}`" for c in docs.columns])
+    (drawn,) = unused(docs, "_importance")
+    return resample(docs, model, output=drawn, **options).where(F.col(f"{drawn}.selected")).select(*[f"`{c}`" for c in docs.columns])

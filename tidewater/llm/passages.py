@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import unused
 from tidewater.llm.exchange import bucket_count, for_each_bucket, packed, packed_schema
 from tidewater.llm.word_hashes import hash_words, mix, run_hashes, sliding, text_groups
 
@@ -105,9 +106,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     don't count as earlier for each other.  Other columns pass through; a column already
     called ``output`` is replaced.
     """
+    doc, version, ranges = unused(docs, "_doc", "_version", "_factors")
     factors = duplicate_factors(docs, doc_id, text, length).groupBy("doc", "version").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_factors")).withColumnsRenamed(
-        {"doc": "_doc", "version": "_version"})
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias(ranges)).withColumnsRenamed(
+        {"doc": doc, "version": version})
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
@@ -121,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "text": b" ".join(kept).decode()})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
 
-    joined = docs.join(factors, (F.col(doc_id).cast("long") == F.col("_doc")) & (F.xxhash64(text) == F.col("_version")),
+    joined = docs.join(factors, (F.col(doc_id).cast("long") == F.col(doc)) & (F.xxhash64(text) == F.col(version)),
                        "left")
-    parsed = F.arrow_udf(cut, "n_words long, n_removed long, text string")(F.col(text).cast("string"), F.col("_factors"))
-    return joined.withColumn(output, parsed).drop("_doc", "_version", "_factors")
+    parsed = F.arrow_udf(cut, "n_words long, n_removed long, text string")(F.col(text).cast("string"), F.col(ranges))
+    return joined.withColumn(output, parsed).drop(doc, version, ranges)

@@ -18,6 +18,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import unused
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -146,18 +148,19 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
     """
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
     grams = sorted({g for r in indexed for alternative in trigram_query(r.pattern) for g in alternative})
+    doc, kinds = unused(docs, "_doc", "_kinds")
     found = candidates(trigram_postings(docs, doc_id, text, grams), indexed).withColumnsRenamed(
-        {"doc": "_secret_doc", "kinds": "_secret_kinds"})
-    joined = docs.join(found, F.col(doc_id) == F.col("_secret_doc"), "left")
+        {"doc": doc, "kinds": kinds})
+    joined = docs.join(found, F.col(doc_id) == F.col(doc), "left")
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     none = F.array().cast(f"array<{SPAN}>")
     parts = []
     for rank, rule in enumerate(rules):
         spans = spans_of(whole, rule, rank)
         if rule in indexed:
-            spans = F.when(F.col(doc_id).isNull() | F.array_contains("_secret_kinds", rule.kind), spans).otherwise(none)
+            spans = F.when(F.col(doc_id).isNull() | F.array_contains(kinds, rule.kind), spans).otherwise(none)
         parts.append(spans)
-    return joined.withColumn(output, F.sort_array(F.concat(*parts))).drop("_secret_doc", "_secret_kinds")
+    return joined.withColumn(output, F.sort_array(F.concat(*parts))).drop(doc, kinds)
 
 
 def spans_text(spans: Column) -> Column:
@@ -171,7 +174,8 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
 
     Overlapping spans are replaced together.  A null text stays null.
     """
-    found = find_secrets(docs, doc_id, text, rules, "_secrets")
+    (spans,) = unused(docs, "_secrets")
+    found = find_secrets(docs, doc_id, text, rules, spans)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -180,7 +184,7 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(fresh, F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"]).alias("text"))
 
-    masked = F.aggregate("_secrets", start, cut, lambda done: F.concat(
+    masked = F.aggregate(spans, start, cut, lambda done: F.concat(
         done["text"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(text))).select(
+    return found.withColumn(text, F.when(F.size(spans) > 0, masked).otherwise(F.col(text))).select(
         *[f"`{c}`" for c in docs.columns])
