@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import unused
 from tidewater.llm.exchange import bucket_count, for_each_bucket, packed, packed_schema, sum_counts
 from tidewater.llm.word_hashes import hash_words, mix, run_hashes, text_groups
 from tidewater.operators.components import component_roots, oriented_edges
@@ -175,7 +176,8 @@ def similar_links(docs: DataFrame, n: int, similarity: float) -> DataFrame:
     shared_dir(docs.sparkSession)
     percent = round(100 * similarity)
     near = F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent
-    told = compare_pairs(docs, lead_pairs(docs, gram_ranks(docs, n), n, similarity), n).select(
+    leads = lead_pairs(docs, gram_ranks(docs, n), n, similarity).checkpoint()
+    told = compare_pairs(docs, leads, n).select(
         "a", "b", near.alias("near"), F.col("size_b").alias("size"),
         (1 - F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("distance")).checkpoint()
 
@@ -186,7 +188,7 @@ def similar_links(docs: DataFrame, n: int, similarity: float) -> DataFrame:
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
     ).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
     # A pair with a lead has been compared already.
-    fresh = open_pairs.join(told.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    fresh = open_pairs.join(told.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
     return told.where("near").select("a", "b").unionByName(compare_pairs(docs, fresh, n).where(near).select("a", "b"))
 
 
@@ -195,8 +197,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row per document id: the id, ``n_shingles`` and ``component_id``.
 
     Two documents are linked when the Jaccard similarity of their word n-gram sets is at
-    least ``similarity``, a whole number of percent; ``component_id`` is the smallest id reachable by links.  Ids are
-    integers.  A document without words, null included, has an empty set and is linked with
+    least ``similarity``, a whole number of percent; ``component_id`` is the smallest id
+    reachable by links.  Ids are integers.  A document without words, null included, has an empty set and is linked with
     nothing.  Rows without an id are left out, of rows with the same id the greatest text
     counts, and other columns are ignored.
     """
@@ -221,5 +223,6 @@ def keep_representatives(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows without an id stay.
     """
     groups = similar_groups(docs, doc_id, text, n, similarity)
-    dropped = groups.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_dropped"))
-    return docs.join(dropped, F.col(doc_id).cast("long") == F.col("_dropped"), "left_anti")
+    (copy,) = unused(docs, "_copy")
+    dropped = groups.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias(copy))
+    return docs.join(dropped, F.col(doc_id).cast("long") == F.col(copy), "left_anti")
