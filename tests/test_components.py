@@ -35,15 +35,16 @@ def resolve(spark, pairs, sentinel=None):
     return {r.id: r.new_id for r in components.resolve_links(links(spark, pairs), sentinel=sentinel).collect()}
 
 
-EXAMPLE = [(1, 2), (2, 3), (3, 0), (4, 4), (5, 0), (7, 8), (8, 0), (3, 5), (7, 8)]
+# A fork below 10, a pair that only zero joins to it, and an id linked to itself.
+EXAMPLE = [(30, 10), (20, 10), (25, 20), (10, 0), (61, 60), (0, 60), (99, 99)]
 
 
 def test_zero_as_ordinary_id(spark):
-    assert resolve(spark, EXAMPLE) == {0: 0, 1: 0, 2: 0, 3: 0, 5: 0, 7: 0, 8: 0, 4: 4}
+    assert resolve(spark, EXAMPLE) == {0: 0, 10: 0, 20: 0, 25: 0, 30: 0, 60: 0, 61: 0, 99: 99}
 
 
 def test_zero_means_no_link(spark):
-    assert resolve(spark, EXAMPLE, sentinel=0) == {1: 1, 2: 1, 3: 1, 5: 1, 4: 4, 7: 7, 8: 7}
+    assert resolve(spark, EXAMPLE, sentinel=0) == {10: 10, 20: 10, 25: 10, 30: 10, 60: 60, 61: 60, 99: 99}
 
 
 def test_long_chain_and_cycle(spark):
@@ -54,7 +55,7 @@ def test_long_chain_and_cycle(spark):
 
 def test_component_sizes_example(spark):
     out = {r.root: (r.members, r.links) for r in components.component_sizes(links(spark, EXAMPLE)).collect()}
-    assert out == {1: (4, 3), 4: (1, 0), 7: (2, 1)}
+    assert out == {10: (4, 3), 60: (2, 1), 99: (1, 0)}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from tidewater.operators import matching, ranking
 
 
-def test_canonical_by_name_example(spark):
-    # Made-up names mixing Latin look-alike letters into Cyrillic ones.
-    names = [(1, "Анна"), (2, "Anna"), (3, "Аннa"), (4, "Иван"), (5, "Ivan"), (6, "Ивaн"), (7, None), (8, None)]
+def test_canonical_by_name(spark):
+    # Made-up names; in some a Cyrillic letter is swapped for the Latin one that looks the same.
+    cyrillic = "\u0421\u043e\u0440\u043e\u043a\u0430"
+    names = [(40, cyrillic), (12, cyrillic.replace("\u043e", "o")), (31, cyrillic + "!"), (5, None)]
     df = spark.createDataFrame(names, "id bigint, name string")
-    got = {r.id: (r.clean_name, r.new_id) for r in matching.canonical_by_name(df, "id", "name").collect()}
-    assert got == {1: ("анна", 1), 2: ("аппа", 2), 3: ("анна", 1), 4: ("иван", 4), 5: ("иvап", 5),
-                   6: ("иван", 4), 7: ("", 7), 8: ("", 7)}
+    got = {r.id: r.new_id for r in matching.canonical_by_name(df, "id", "name").collect()}
+    assert got == {40: 12, 12: 12, 31: 31, 5: 5}
 
 
 def test_duplicate_groups(spark):
-    items = [("1", "A", "X"), ("2", "B", "Y"), ("3", "A", "X"), ("4", "C", "Z"), ("5", "B", "Y"),
-             ("6", "B", "Y"), ("7", "D", None), ("8", "D", None), ("9", "A", "x")]
+    items = [(str(k), f"lamp {k % 4}", "light" if k % 4 else None) for k in range(10, 21)] + [("99", "lamp 1", "LIGHT")]
     df = spark.createDataFrame(items, "product_id string, product_name string, category string")
     got = sorted(tuple(r) for r in matching.duplicate_groups(df).collect())
-    assert got == [("A", "X", 2, "1", 1), ("B", "Y", 3, "2", 3), ("D", None, 2, "7", 1)]
+    assert got == [("lamp 0", None, 3, "12", 3), ("lamp 1", "light", 2, "13", 1), ("lamp 2", "light", 3, "10", 3),
+                   ("lamp 3", "light", 3, "11", 3)]
 
 
 def test_global_row_number_is_exact(spark):

@@ -26,25 +26,15 @@ def test_standardize_columns(spark):
     assert text.standardize_columns(df).columns == ["customer_id", "full_name", "email"]
 
 
-def test_parse_timestamp_cases(spark):
-    got = _one(spark, parsing.parse_timestamp, ["2025-01-01", "2025-99-99", "invalid", None])
-    assert got == [datetime(2025, 1, 1), None, None, None]
-
-
 def test_parse_timestamp_layouts(spark):
     values = ["2024-05-03 10:11:12", "2024-05-03T10:11:12", "2024-05-03t10:11:12.000", "03.05.2024 10:11",
               "2024/5/3", "05/03/2024 10:11", "13/05/2024", "31.02.2024", "0000-00-00 00:00:00", "2024-05-03 24:00:00",
-              " \t2024-05-03 ", "2024-05-03T10:11:12+03:00", "2024-05-03 10:11:12.1234567", "0000-01-01"]
+              " \t2024-05-03 ", "2024-05-03T10:11:12+03:00", "2024-05-03 10:11:12.1234567", "0000-01-01", "2024-01-01-05"]
     got = _one(spark, parsing.parse_timestamp, values)
     assert got == [brute.parse_timestamp(v) for v in values]
     assert got[3] == datetime(2024, 3, 5, 10, 11)  # month first when valid
     assert got[6] == datetime(2024, 5, 13)  # day first otherwise
-    assert got[7] is None and got[8] is None and got[9] is None and got[13] is None
-
-
-def test_parse_money_cases(spark):
-    got = _one(spark, parsing.parse_money, ["123", "error_amount", "N/A", "456.78", None])
-    assert got == [Decimal("123"), None, None, Decimal("456.78"), None]
+    assert got[7] is None and got[8] is None and got[9] is None and got[13] is None and got[14] is None
 
 
 def test_parse_money_edges(spark):
@@ -53,10 +43,11 @@ def test_parse_money_edges(spark):
     assert got == [brute.parse_money(v) for v in values]
 
 
-def test_clean_id_cases(spark):
-    got = _one(spark, parsing.clean_id, ["123", "123.0", " 456 ", None, "00123", "123.00", "1.9", "1e3", "",
-                                         "BAD_ID", " BAD_ID", "-0.5", " 266 ", "Abc"])
-    assert got == ["123", "123", "456", None, "123", "123", "1", "1000", "", "BAD_ID", "BAD_ID", "0", "266", "Abc"]
+def test_clean_id(spark):
+    cleaned = {"0070": "70", "8.250": "8", "-6.9": "-6", "\t41 ": "41", "7e2": "700", "1.9999999e0": "1", "1e33": "1" + "0" * 33,
+               "12345e-3": "12", "-4e-9": "0", "1e999999999": "1e999999999", "x-7 ": "x-7", " ": "", None: None}
+    got = _one(spark, parsing.clean_id, list(cleaned))
+    assert got == list(cleaned.values())
     # Cleaning is idempotent.
     assert _one(spark, parsing.clean_id, [g for g in got if g is not None]) == [g for g in got if g is not None]
 
@@ -69,15 +60,16 @@ def test_quantity_and_flags(spark):
 
 
 def test_money_text(spark):
-    df = spark.createDataFrame([(Decimal("-5"),), (Decimal("-12.34"),), (Decimal("-0.5"),), (None,)],
+    df = spark.createDataFrame([(Decimal("-5"),), (Decimal("-12.34"),), (Decimal("-0.5"),), (Decimal("-123456789.12345678"),), (None,)],
                                "v decimal(20,8)")
-    assert [r[0] for r in df.select(parsing.money_text("v")).collect()] == ["-5.0", "-12.34", "-0.5", None]
+    assert [r[0] for r in df.select(parsing.money_text("v")).collect()] == [
+        "-5.0", "-12.34", "-0.5", "-123456789.12345678", None]
 
 
 def test_fold_lookalikes(spark):
-    names = ["Анна", "Anna", "Аннa", "Иван", "Ivan", "Ивaн", None]
-    got = _one(spark, text.fold_lookalikes, names)
-    assert got == ["анна", "аппа", "анна", "иван", "иvап", "иван", ""]
+    # "rosa" in Latin letters folds like the Cyrillic word that looks the same, where letters have a twin.
+    twins = {"a": "\u0430", "c": "\u0441", "e": "\u0435", "o": "\u043e"}
+    assert _one(spark, text.fold_lookalikes, [*twins, None]) == [*twins.values(), ""]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

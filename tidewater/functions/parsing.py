@@ -20,6 +20,9 @@ _PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 MONEY_TYPE = "decimal(20,8)"
 
 
+MAX_EXPONENT = 400
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, a function of a Column.
 
@@ -45,10 +48,15 @@ def _clean_stripped_id(s: Column) -> Column:
     int_digits = F.regexp_replace(F.regexp_extract(s, r"^[+-]?([0-9]+)", 1), r"^0+", "")
     plain = F.when(int_digits == "", F.lit("0")).when(s.startswith("-"), F.concat(F.lit("-"), int_digits)).otherwise(
         int_digits)
-    # Exponent forms go through an exact decimal; a value too large for it
-    # keeps its text.
-    exp_value = s.try_cast("decimal(38,6)")
-    truncated = F.when(exp_value < 0, F.ceil(exp_value)).otherwise(F.floor(exp_value)).cast("string")
+    # An exponent moves the point within the digits.  Text with an exponent beyond
+    # MAX_EXPONENT is kept, so that a short text can't become a huge one.
+    exponent = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")
+    before = F.regexp_extract(s, r"^[+-]?([0-9]+)", 1)
+    digits = F.concat(before, F.regexp_extract(s, r"^[+-]?[0-9]+\.([0-9]*)", 1))
+    point = F.greatest(F.length(before) + exponent, F.lit(0))
+    moved = F.regexp_replace(F.rpad(digits, point, F.lit("0")), r"^0+", "")
+    signed = F.when(moved == "", F.lit("0")).when(s.startswith("-"), F.concat(F.lit("-"), moved)).otherwise(moved)
+    truncated = F.when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), signed)
     return (
         F.when(s.rlike(_PLAIN_NUMBER), plain)
         .when(s.rlike(DECIMAL_NUMBER), F.coalesce(truncated, s))
@@ -76,14 +84,17 @@ def money_text(c: Column | str) -> Column:
     """A money value as the shortest decimal text that reads back as the same
     double, with at least one fractional digit ('-5.0', '-12.34')."""
     d = F.col(c) if isinstance(c, str) else c
-    text = d.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?[1-9])0+$", "$1"), r"\.0*$", ".0")
+
+    def trim(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?[1-9])0+$", "$1"), r"\.0*$", ".0")
+
+    trimmed = trim(d.cast("string"))
     digits = F.regexp_replace(F.regexp_replace(trimmed, r"[-+.]", ""), r"^0+", "")
     # Up to 15 significant digits a decimal round-trips through a double exactly,
-    # so its plain text is the shortest form; beyond that use the double's text.
+    # so its plain text is the shortest form; beyond that the double's own text does, in plain digits.
     return F.when(d.isNull(), F.lit(None).cast("string")).when(
         F.length(digits) <= 15, trimmed
-    ).otherwise(d.cast("double").cast("string"))
+    ).otherwise(trim(d.cast("double").cast("string").cast(MONEY_TYPE).cast("string")))
 
 
 # Accepted time layouts, matched after stripping and ignoring case:
@@ -92,8 +103,8 @@ def money_text(c: Column | str) -> Column:
 #   with an optional HH:mm, month first when that is a valid date, else day first.
 _ISO = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?)?"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
 _YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 _AB_YEAR = r"^([0-9]{1,2})([./])([0-9]{1,2})\2([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}))?$"

@@ -446,15 +446,6 @@ UNION ALL SELECT 'fact_payment', coalesce(max(payment_timestamp), TIMESTAMP '190
 UNION ALL SELECT 'fact_event', coalesce(max(event_timestamp), TIMESTAMP '1900-01-01') FROM ce
 """
 
-TOP_CUSTOMERS_LAST_ACTIVITY_SQL = f"""
-WITH f AS ({LOAD_FACT_ORDER_SQL}), e AS ({LOAD_FACT_EVENT_SQL}),
-top AS (SELECT customer_id, sum(total_amount) AS spent FROM f GROUP BY customer_id
-        ORDER BY spent DESC, customer_id LIMIT 5)
-SELECT top.customer_id, max(e.date_id) AS last_activity_date
-FROM top LEFT JOIN e ON top.customer_id = e.customer_id
-GROUP BY top.customer_id, top.spent ORDER BY top.spent DESC, top.customer_id
-"""
-
 CLEANING_AUDIT_SQL = f"""
 SELECT entity, rows_in, rows_kept, rows_in - rows_kept AS rows_dropped FROM (
   SELECT 'customers' AS entity, (SELECT count(*) FROM raw_customers) AS rows_in,

@@ -180,6 +180,14 @@ def event_rows(
     )
 
 
+def staged_orders(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFrame:
+    """The staged orders, or none at all when no order was delivered yet.
+
+    Payments load either way; one whose order is missing gets the UNKNOWN customer.
+    """
+    return staged.get("orders") or spark.createDataFrame([], "order_id string, customer_id string")
+
+
 def build_star(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The warehouse one full load produces from empty, as DataFrames (no writes).
 
@@ -196,8 +204,8 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame]) -> dict[str, D
         out["dim_date"] = date_rows(*times)
     if "orders" in staged:
         out["fact_order"] = order_rows(staged["orders"], cust, prod)
-    if "payments" in staged and "orders" in staged:
-        out["fact_payment"] = payment_rows(staged["payments"], staged["orders"], cust)
+    if "payments" in staged:
+        out["fact_payment"] = payment_rows(staged["payments"], staged_orders(spark, staged), cust)
     if "events" in staged:
         out["fact_event"] = event_rows(staged["events"], cust, prod)
     return out
@@ -351,10 +359,8 @@ class Warehouse:
         customers = self.table("dim_customer")
         products = self.table("dim_product")
         marked_load("fact_order", lambda m: order_rows(staged["orders"], customers, products, m))
-        if "orders" in staged:
-            marked_load("fact_payment", lambda m: payment_rows(staged["payments"], staged["orders"], customers, m))
-        else:
-            results.append(LoadResult("fact_payment", 0))
+        orders = staged_orders(spark, staged)
+        marked_load("fact_payment", lambda m: payment_rows(staged["payments"], orders, customers, m))
         marked_load("fact_event", lambda m: event_rows(staged["events"], customers, products, m))
         # The placeholders count as inserted dimension rows of the load that seeds them.
         return [LoadResult(r.table_name, r.rows_inserted + seeded.get(r.table_name, 0)) for r in results]

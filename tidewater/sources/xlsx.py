@@ -31,9 +31,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    # Rich text keeps its runs as separate <t> elements; phonetic runs are skipped.
-    parts = [t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")]
-    return "".join(parts)
+    # Rich text keeps its runs in <r> elements; the reading aids in <rPh> are not part of it.
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.findall(path, _NS))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
