@@ -12,6 +12,10 @@ Similarity Join" (2017):
   the lead's answers bound theirs, as Jaccard distance obeys the triangle inequality:
   only pairs whose distances to the lead differ by no more than the limit are compared.
 
+Texts travel only for pairs that need them.  A sketch of each set, counts of its n-grams
+by hash, bounds how many n-grams two sets can share.  It rules out most unlike pairs and
+recognises equal sets, and never rules out a link.
+
 Groups are the connected components of the links.  Copies are never expanded into pairs.
 """
 
@@ -29,12 +33,16 @@ from tidewater.llm.columns import unused
 from tidewater.llm.exchange import bucket_count, for_each_bucket, packed, packed_schema, sum_counts
 from tidewater.llm.word_hashes import hash_words, mix, run_hashes, text_groups
 from tidewater.operators.components import component_roots, oriented_edges
-from tidewater.sources.tables import shared_dir
+from tidewater.sources.tables import fresh_dir
 
 ORDER_BITS = 20
 MEMBERS_TOGETHER = 2000
+SKETCH = 512
+# Ids to compare are announced to the scan by hash, at most so many values.
+MARKS = 1 << 20
 _ENTRIES = {"gram": np.uint64, "doc": np.int64, "size": np.int32, "place": np.int32}
 _DISTANCES = "a long, b long, shared int, size_a int, size_b int"
+_PROFILE = "doc long, n_shingles long, sketch binary"
 
 
 def gram_sets(group: list[bytes], n: int) -> Iterator[np.ndarray]:
@@ -136,60 +144,124 @@ def lead_pairs(docs: DataFrame, ranks: np.ndarray, n: int, similarity: float) ->
     return for_each_bucket(docs.mapInArrow(index, packed_schema(columns)), columns, pair, "a long, b long").distinct()
 
 
+def set_profiles(docs: DataFrame, n: int) -> DataFrame:
+    """Size and sketch of each document's set; the sketch is empty for an empty set.
+
+    A sketch starts with two sums over all n-grams, which only equal sets share.
+    """
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sketches = [], []
+            for group in text_groups(batch["text"]):
+                for grams in gram_sets(group, n):
+                    counts = np.bincount((grams % np.uint64(SKETCH)).view(np.int64), minlength=SKETCH)
+                    whole = np.array([grams.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(grams))], np.uint64)
+                    sizes.append(len(grams))
+                    sketches.append(whole.tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes() if len(grams) else b"")
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"], pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc", "n_shingles", "sketch"])
+
+    return docs.mapInArrow(profile, _PROFILE)
+
+
+def most_shared(first: pa.Array, second: pa.Array) -> pa.Array:
+    """The most n-grams that the sets of two sketches can have in common."""
+    if not len(first):
+        return pa.array([], pa.int64())
+    a, b = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(len(s), -1)[:, 16:] for s in (first, second))
+    low = np.minimum(a, b)
+    # A full counter may stand for any number.
+    return pa.array(np.where((low == 255).any(axis=1), np.iinfo(np.int32).max, low.sum(axis=1, dtype=np.int64)), pa.int64())
+
+
+def bound_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What sketches tell of each pair: (a, b, size, equal, closest), the last the least possible distance."""
+    one, two = (profiles.select(F.col("doc").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+                for c in "ab")
+    most = F.least(F.arrow_udf(most_shared, "long")("sketch_a", "sketch_b"), "size_a", "size_b")
+    both = pairs.join(one, "a").join(two, "b").select(
+        "a", "b", (F.col("sketch_a") == F.col("sketch_b")).alias("equal"), F.col("size_b").alias("size"),
+        "size_a", most.alias("most"))
+    closest = 1 - F.col("most") / (F.col("size_a") + F.col("size") - F.col("most"))
+    return both.groupBy("a", "b").agg(F.max("size").cast("int").alias("size"), F.max("equal").alias("equal"), F.min(closest).alias("closest"))
+
+
 def compare_pairs(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """The exact overlap of each pair: (a, b, shared, size_a, size_b).
 
     The members of ``a`` are compared in portions, so one with very many is spread over
-    tasks.  A task holds one set at a time.
+    tasks.  A task holds one lead and one member at a time.
     """
     portions = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_TOGETHER).cast("int").alias("portions"))
     members = pairs.join(portions, "a").select(
         "a", F.pmod(F.xxhash64("b"), "portions").cast("int").alias("portion"), F.col("b").alias("doc"))
     leads = portions.select("a", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion"),
                             F.col("a").alias("doc"))
-    wanted = leads.unionByName(members).join(docs, "doc").withColumn("second", (F.col("doc") != F.col("a")).cast("int"))
+    wanted = leads.unionByName(members)
+    mark = F.pmod(F.xxhash64("doc"), F.lit(MARKS)).cast("int")
+    marks = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(mark.alias("mark")).distinct()
+    texts = docs.withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").select("doc", "text")
+    rows = wanted.join(texts, "doc").withColumn("second", (F.col("doc") != F.col("a")).cast("int"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead, held = None, np.empty(0, np.uint64)
+        lead, held = None, []
         for batch in batches:
             a, portion, doc = (batch[c].to_pylist() for c in ("a", "portion", "doc"))
             out, k = [], 0
             for group in text_groups(batch["text"]):
                 for grams in gram_sets(group, n):
                     if a[k] == doc[k]:
-                        lead, held = (a[k], portion[k]), grams
+                        if lead != (a[k], portion[k]):
+                            lead, held = (a[k], portion[k]), []
+                        if len(grams) and not any(np.array_equal(grams, h) for h in held):
+                            held.append(grams)  # several only where an id has several texts
                     elif lead == (a[k], portion[k]):
-                        at = np.minimum(np.searchsorted(held, grams), len(held) - 1)
-                        out.append((a[k], doc[k], int((held[at] == grams).sum()), len(held), len(grams)))
+                        for h in held:
+                            at = np.minimum(np.searchsorted(h, grams), len(h) - 1)
+                            out.append((a[k], doc[k], int((h[at] == grams).sum()), len(h), len(grams)))
                     k += 1
             columns = list(zip(*out, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3, strict=True)],
                 ["a", "b", "shared", "size_a", "size_b"])
 
-    return wanted.select("a", "portion", "second", "doc", "text").repartition("a", "portion").sortWithinPartitions(
+    return rows.select("a", "portion", "second", "doc", "text").repartition("a", "portion").sortWithinPartitions(
         "a", "portion", "second", "doc").mapInArrow(compare, _DISTANCES)
 
 
-def similar_links(docs: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Links (a, b) that join every pair of similar documents, directly or through others."""
-    shared_dir(docs.sparkSession)
-    percent = round(100 * similarity)
-    near = F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent
-    leads = lead_pairs(docs, gram_ranks(docs, n), n, similarity).checkpoint()
-    told = compare_pairs(docs, leads, n).select(
-        "a", "b", near.alias("near"), F.col("size_b").alias("size"),
-        (1 - F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("distance")).checkpoint()
+def pair_distances(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Tell of each pair whether it is similar: (a, b, size, near, closest, farthest).
 
+    The last two enclose the Jaccard distance; they are equal where it is known.
+    """
+    told = bound_pairs(pairs, profiles).checkpoint()
+    unsure = ~F.col("equal") & (F.col("closest") <= 1 - similarity + 1e-9)
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    distance = 1 - F.col("shared") / union
+    exact = compare_pairs(docs, told.where(unsure).select("a", "b"), n).select(
+        "a", "b", F.col("size_b").alias("size"), (F.col("shared") * 100 >= union * round(100 * similarity)).alias("near"),
+        distance.alias("closest"), distance.alias("farthest"))
+    return told.where(~unsure).select(
+        "a", "b", "size", F.col("equal").alias("near"), F.when(F.col("equal"), 0.0).otherwise(F.col("closest")).alias("closest"),
+        F.when(F.col("equal"), 0.0).otherwise(1.0).alias("farthest")).unionByName(exact)
+
+
+def similar_links(docs: DataFrame, profiles: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join every pair of similar documents, directly or through others."""
+    told = pair_distances(docs, profiles, lead_pairs(docs, gram_ranks(docs, n), n, similarity), n, similarity).checkpoint()
+    limit = 1 - similarity + 1e-9
     apart, every = told.where(~F.col("near")).alias("x"), told.alias("y")
     open_pairs = apart.join(every, "a").where(
         (F.col("x.b") != F.col("y.b")) & (F.col("y.near") | (F.col("x.b") < F.col("y.b")))
-        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - similarity + 1e-9)
+        & (F.col("x.closest") - F.col("y.farthest") <= limit) & (F.col("y.closest") - F.col("x.farthest") <= limit)
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
     ).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
     # A pair with a lead has been compared already.
-    fresh = open_pairs.join(told.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
-    return told.where("near").select("a", "b").unionByName(compare_pairs(docs, fresh, n).where(near).select("a", "b"))
+    fresh = open_pairs.join(told.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    return told.where("near").select("a", "b").unionByName(
+        pair_distances(docs, profiles, fresh, n, similarity).where("near").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5,
@@ -199,18 +271,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Two documents are linked when the Jaccard similarity of their word n-gram sets is at
     least ``similarity``, a whole number of percent; ``component_id`` is the smallest id
     reachable by links.  Ids are integers.  A document without words, null included, has an empty set and is linked with
-    nothing.  Rows without an id are left out, of rows with the same id the greatest text
-    counts, and other columns are ignored.
+    nothing.  Rows without an id are left out.  Rows with the same id are one document with the links of
+    each text and the size of the largest set.  Other columns are ignored.
     """
     ids = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
 
-    def sizes(texts: pa.Array) -> pa.Array:
-        return pa.array([len(grams) for group in text_groups(texts) for grams in gram_sets(group, n)], pa.int64())
-
-    links = oriented_edges(similar_links(ids, n, similarity), "a", "b")
-    counted = ids.select("doc", F.arrow_udf(sizes, "long")("text").alias("n_shingles")).groupBy("doc").agg(
-        F.max("n_shingles").alias("n_shingles"))
+    profile_table = fresh_dir(docs.sparkSession, "profiles")
+    set_profiles(ids, n).write.parquet(profile_table)
+    profiles = docs.sparkSession.read.schema(_PROFILE).parquet(profile_table)
+    links = oriented_edges(similar_links(ids, profiles, n, similarity), "a", "b")
+    counted = profiles.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles"))
     roots = component_roots(counted.select(F.col("doc").alias("id")), links)
     return counted.join(roots.withColumnRenamed("id", "doc"), "doc").select(
         F.col("doc").alias(doc_id), "n_shingles", F.col("root").alias("component_id"))
