@@ -283,18 +283,6 @@ class Warehouse:
         self._wrote(name)
         return int(obs.get["n"])
 
-    def insert_rows_by_run(self, name: str, rows: DataFrame) -> int:
-        """Append rows whose key the table lacks, each into the partition of the
-        run named by its own ``load_run`` column (for replayed loads)."""
-        key = KEYS[name]
-        present = self.table(name).select(key)
-        new = rows.select(*_columns(name), LOAD_RUN).join(present, key, "left_anti")
-        obs = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
-        (new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(LOAD_RUN)
-         .parquet(self.path(name)))
-        self._wrote(name)
-        return int(obs.get["n"])
-
     def inserted_by(self, name: str, run_id: str) -> int:
         """Rows the given run inserted (its partition only), placeholders not counted."""
         rows = self.table(name, with_run=True).where(F.col(LOAD_RUN) == run_id)
@@ -305,10 +293,6 @@ class Warehouse:
         row = ctl.agg(F.max("last_load_date").alias("m")).first()
         return row["m"] if row and row["m"] is not None else INITIAL_MARK
 
-    def marks(self) -> DataFrame:
-        ctl = self.table("etl_control")
-        return ctl.groupBy("table_name").agg(F.max("last_load_date").alias("last_load_date"))
-
     def set_mark(self, name: str, ts: datetime, loaded_at: datetime | None = None) -> None:
         row = [(name, ts, loaded_at or datetime.now())]
         self.spark.createDataFrame(row, SCHEMAS["etl_control"]).write.mode("append").parquet(self.path("etl_control"))
