@@ -2,12 +2,13 @@
 
 A page is cut into blocks of text.  Markup settles most of them: an article element is
 kept; menus, footers, adverts, forms and the like go.  For the rest, a suffix array over
-the concatenated words of many pages of one host finds long runs that occur on several
-distinct pages.  Such runs are boilerplate; unique runs stay.
+the words of all pages of a host finds long runs that occur on several distinct pages.
+Such runs are boilerplate; unique runs stay.
 
-Pages are spread by host and by a hash within the host, so a host that holds a large
-share of all pages is spread over many tasks, and a task compares a bounded number of
-pages at a time.
+The suffix array is spread by content: suffixes that begin with the same words meet in
+one task, whichever pages they are from, so neither the size of a host nor the way its
+pages are stored matters.  Where many pages of a batch share a run, a few of them are
+sent to stand for it; the others know already that it is shared.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGES_TOGETHER = 500
-CHARS_TOGETHER = 16_000_000
-RUN = 8  # words; a power of two
+from tidewater.llm.exchange import bucket_count, for_each_bucket, packed, packed_schema
+from tidewater.llm.word_hashes import hash_words, mix, run_hashes, text_groups
+from tidewater.sources.tables import fresh_dir
+
+RUN = 8  # words
+_RUNS = {"run": np.uint64, "page": np.int64, "role": np.uint8}
+# Roles of a page that holds a run: it only counts, it asks whether the run is shared, or it knows that.
+_COUNTS, _ASKS, _KNOWS = 0, 1, 2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -93,95 +99,120 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def repeated_runs(words: np.ndarray, page: np.ndarray, min_pages: int) -> np.ndarray:
-    """Which words lie in a run of ``RUN`` words or more that ``min_pages`` distinct pages share.
+def _page_runs(group: list[bytes], hosts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of some texts: a hash of the host and the next ``RUN`` words, its text, and whether the run stays in it."""
+    words, bounds = hash_words(group)
+    owner = np.repeat(np.arange(len(group)), np.diff(bounds))
+    runs, whole = run_hashes(words, bounds, RUN)
+    return mix(runs + hosts[owner]), owner, whole
 
-    Suffixes are ranked by their first 1, 2, 4, ... words until the ranks cover ``RUN``
-    words.  Equal neighbours in the sorted order then share a run.
-    """
-    covered = np.zeros(len(words), dtype=bool)
-    if len(words) < RUN:
-        return covered
-    rank, width = words.astype(np.int64), 1
-    while width < RUN:
-        rank = np.unique(rank[:-width] * (rank.max() + 1) + rank[width:], return_inverse=True)[1]
-        width *= 2
-    whole = np.flatnonzero(page[:len(rank)] == page[RUN - 1:])
-    suffixes = whole[np.lexsort((page[whole], rank[whole]))]
-    new_run = np.diff(rank[suffixes], prepend=-1) != 0
-    new_page = new_run | (np.diff(page[suffixes], prepend=-1) != 0)
-    run = np.cumsum(new_run) - 1
-    shared = suffixes[np.bincount(run, new_page)[run] >= min_pages] if len(run) else suffixes
-    for k in range(RUN):
-        covered[shared + k] = True
-    return covered
-
-
-def main_texts(pages: list[str], min_pages: int = 3) -> list[str]:
-    """The main text of each of several pages of one host, blocks joined by line feeds.
-
-    A page with an article or main element keeps its blocks there.  Any other page keeps
-    its open blocks, without the runs of words that ``min_pages`` pages share.
+
+def _by_run(run: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted order of some suffixes, and where a new run and a new page of a run begin in it."""
+    order = np.lexsort((page, run))
+    new_run, new_page = np.ones(len(run), dtype=bool), np.ones(len(run), dtype=bool)
+    new_run[1:] = run[order][1:] != run[order][:-1]
+    new_page[1:] = new_run[1:] | (page[order][1:] != page[order][:-1])
+    return order, new_run, new_page
+
+
+def shared_runs(blocks: DataFrame, min_pages: int) -> DataFrame:
+    """The runs of each page without a main element that ``min_pages`` pages of its host share: (page, runs).
+
+    A page can have several rows.
     """
-    blocks = [text_blocks(html) for html in pages]
-    ids: dict[str, int] = {}
-    words, owner = [], []
-    for p, found in enumerate(blocks):
-        for kind, text in found:
-            if kind == OPEN:
-                split = text.split(" ")
-                words += [ids.setdefault(w, len(ids)) for w in split]
-                owner += [p] * len(split)
-    covered = repeated_runs(np.array(words, np.int64), np.array(owner, np.int64), min_pages)
-    texts, at = [], 0
-    for found in blocks:
-        has_main, kept = any(kind == MAIN for kind, _ in found), []
-        for kind, text in found:
-            if kind == MAIN:
-                kept.append(text)
+    buckets = bucket_count(blocks)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages, hosts = batch["page"].to_numpy(), batch["host"].to_numpy().view(np.uint64)
+            asks, done = np.array(batch["asks"].to_pylist(), dtype=bool), 0
+            for group in text_groups(batch["open"]):
+                run, owner, whole = _page_runs(group, hosts[done:done + len(group)])
+                run, owner = run[whole], owner[whole] + done
+                done += len(group)
+                order, new_run, new_page = _by_run(run, pages[owner])
+                order, new_run = order[new_page], new_run[new_page]
+                if not len(order):
+                    continue
+                run, page, ask = run[order], pages[owner[order]], asks[owner[order]]
+                first = np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
+                known = np.arange(len(run)) - first >= min_pages
+                sent = ask | ~known
+                run, page, known, ask = run[sent], page[sent], known[sent], ask[sent]
+                to = np.where(known, mix(page.view(np.uint64)), run) % np.uint64(buckets)
+                yield packed(to.astype(np.int32), {
+                    "run": run, "page": page, "role": np.where(known, _KNOWS, np.where(ask, _ASKS, _COUNTS)).astype(np.uint8)})
+
+    def look_up(run: np.ndarray, page: np.ndarray, role: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, new_run, new_page = _by_run(run, page)
+        run, page, role, number = run[order], page[order], role[order], np.cumsum(new_run) - 1
+        shared = (role == _KNOWS) | ((role == _ASKS) & (np.bincount(number, new_page)[number] >= min_pages))
+        run, page = run[shared], page[shared]
+        order = np.argsort(page, kind="stable")
+        found, first = np.unique(page[order], return_index=True)
+        parts = [part.tobytes() for part in np.split(run[order], first[1:])][:len(found)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(parts, pa.binary())], ["page", "runs"])
+
+    return for_each_bucket(blocks.mapInArrow(index, packed_schema(_RUNS)), _RUNS, look_up, "page long, runs binary")
+
+
+def _without_runs(texts: pa.Array, hosts: pa.Array, shared: pa.Array) -> pa.Array:
+    """Blocks of text, a line each, without the words in shared runs; lines without words go."""
+    out, hosts, shared = [], hosts.to_numpy().view(np.uint64), shared.to_pylist()
+    for group in text_groups(texts):
+        done = len(out)
+        runs, owner, whole = _page_runs(group, hosts[done:done + len(group)])
+        bounds = np.searchsorted(owner, np.arange(len(group) + 1))
+        for k, text in enumerate(group):
+            if not shared[done + k]:
+                out.append(text.decode())
                 continue
-            split = text.split(" ")
-            unique = [w for w, c in zip(split, covered[at:at + len(split)], strict=True) if not c]
-            at += len(split)
-            if unique and not has_main:
-                kept.append(" ".join(unique))
-        texts.append("\n".join(kept))
-    return texts
+            here = slice(bounds[k], bounds[k + 1])
+            starts = np.flatnonzero(whole[here] & np.isin(runs[here], np.frombuffer(b"".join(shared[done + k]), np.uint64)))
+            covered, at, kept = np.zeros(bounds[k + 1] - bounds[k], dtype=bool), 0, []
+            for step in range(RUN):
+                covered[starts + step] = True
+            for line in text.decode().split("\n"):
+                words = line.split(" ")
+                unique = [w for w, c in zip(words, covered[at:at + len(words)], strict=True) if not c]
+                at += len(words)
+                if unique:
+                    kept.append(" ".join(unique))
+            out.append("\n".join(kept))
+    return pa.array(out, pa.string())
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
                       min_pages: int = 3) -> DataFrame:
-    """One row per page: its id, url and ``text``, empty if the page has none.
+    """One row per page: its id, url and ``text``, blocks joined by line feeds, empty if the page has none.
+
+    A page with text in an article or main element keeps that.  Any other page keeps its
+    open blocks, without the runs of words that ``min_pages`` pages of its host share.
 
     A null page has no text; pages without a url are compared with each other.  Repeated
-    rows each give a row.  Other columns are left out.
+    rows each give a row, but count as one page.  Other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"),
-                        F.coalesce(F.col(html).cast("string"), F.lit("")).alias("html"))
-    schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together: list[tuple] = []
-        size = 0
-
-        def done() -> pa.RecordBatch:
-            texts = main_texts([row[3] for row in together], min_pages)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in together], types[0]), pa.array([row[1] for row in together], types[1]),
-                 pa.array(texts, pa.string())], ["page_id", "url", "text"])
+    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.xxhash64(host).alias("host"),
+                        F.xxhash64(page_id, url, html).alias("page"), F.col(html).cast("string").alias("html"))
+    names = ["page_id", "url", "host", "page"]
+    schema = rows.select(*names, F.col("html").alias("main"), F.col("html").alias("open")).schema
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            types = batch.schema.types
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if together and (row[2] != together[-1][2] or len(together) >= PAGES_TOGETHER or size > CHARS_TOGETHER):
-                    yield done()
-                    together, size = [], 0
-                together.append(row)
-                size += len(row[3])
-        if together:
-            yield done()
-
-    spread = F.xxhash64("page_id", "url")
-    return rows.repartitionByRange("host", spread).sortWithinPartitions("host", spread).mapInArrow(
-        extract, schema).withColumnsRenamed({"page_id": page_id, "url": url})
+            found = [text_blocks(html.as_py() or "") for html in batch["html"]]
+            main, open_ = (["\n".join(text for kind, text in blocks if kind == wanted) for blocks in found] for wanted in (MAIN, OPEN))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in names), pa.array([text or None for text in main], pa.string()), pa.array(open_, pa.string())],
+                [*names, "main", "open"])
+
+    # Read twice below; parsing costs far more than storing the texts.
+    parsed = fresh_dir(pages.sparkSession, "pages")
+    rows.mapInArrow(parse, schema).write.parquet(parsed)
+    blocks = pages.sparkSession.read.schema(schema).parquet(parsed)
+    shared = shared_runs(blocks.where("open != ''").select("page", "host", "open", F.col("main").isNull().alias("asks")), min_pages)
+    unsettled = blocks.where("main IS NULL").join(shared.groupBy("page").agg(F.collect_list("runs").alias("runs")), "page", "left")
+    texts = blocks.where("main IS NOT NULL").select("page_id", "url", F.col("main").alias("text")).unionByName(
+        unsettled.select("page_id", "url", F.arrow_udf(_without_runs, "string")("open", "host", "runs").alias("text")))
+    return texts.withColumnsRenamed({"page_id": page_id, "url": url})
