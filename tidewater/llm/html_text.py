@@ -39,31 +39,50 @@ _INLINE = frozenset(
     "time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset(("article", "main"))
+_APART = frozenset("aside footer nav".split())
 _NEVER_MAIN = frozenset("aside button dialog fieldset footer form head menu nav select".split())
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes title".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Words in class names, ids and roles of elements beside the main text.
 _BESIDE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar signup social "
     "sponsor sponsored subscribe".split())
+# Such names tell what is inside or next to an element, not what it is: has-sidebar, no-comments.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*")
 
 MAIN, OPEN = 1, 0
+# How far an element is beside the main text: an article inside is text again if only marked.
+_TEXT, _MARKED, _OUT = 0, 1, 2
 
 
-def _is_beside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in _NEVER_MAIN or (tag == "header" and not in_main):
-        return True
-    if tag in _MAIN or tag in ("html", "body") or "=" not in attributes:
+def _named_beside(attributes: str) -> bool:
+    if "=" not in attributes:
         return False
     names = " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))).lower()
-    return not _BESIDE.isdisjoint(re.split(r"[^a-z]+", names))
+    return not _BESIDE.isdisjoint(re.split(r"[^a-z]+", _ABOUT_OTHERS.sub("", names)))
+
+
+def _beside(tag: str, attributes: str, outer: int, in_main: bool) -> int:
+    """How far an element is beside the main text, given that of the element around it.
+
+    Layout wrappers are often named after a sidebar or lie in a form, so an article or main
+    element inside counts.  An article that is itself named a comment or advert doesn't.
+    """
+    if outer == _OUT or tag in _APART:
+        return _OUT
+    if tag in _MAIN:
+        return _MARKED if outer and tag == "article" and _named_beside(attributes) else _TEXT
+    if outer or tag in _NEVER_MAIN or (tag == "header" and not in_main):
+        return _MARKED
+    return _MARKED if tag not in ("html", "body") and _named_beside(attributes) else _TEXT
 
 
 def text_blocks(html: str) -> list[tuple[int, str]]:
     """The blocks of a page that markup doesn't rule out, each in the main element or open."""
     blocks: list[tuple[int, str]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, beside the text, in the main element
+    stack: list[tuple[str, int, bool]] = [("", _TEXT, False)]  # tag, beside the text, in the main element
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -74,12 +93,20 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
     for token in _TOKEN.finditer(html):
         whole = token[0]
         if whole[0] != "<" or whole == "<":
+            if stack[-1][0] == "head" and not whole.isspace():
+                stack.pop()
             if not stack[-1][1]:
                 parts.append(whole)
             continue
         tag = (token[3] or "").lower()
         if not tag:
             continue
+        if stack[-1][1] and not token[2] and tag not in _IN_HEAD:  # the end tag of head is optional
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] == "head":
+                    close()
+                    del stack[depth:]
+                    break
         if tag == "br":
             parts.append(" ")
             continue
@@ -94,7 +121,7 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
             if tag in ("p", "li") and stack[-1][0] == tag:
                 stack.pop()
             _, beside, main = stack[-1]
-            stack.append((tag, beside or _is_beside(tag, token[4], main), main or tag in _MAIN))
+            stack.append((tag, _beside(tag, token[4], beside, main), main or tag in _MAIN))
     close()
     return blocks
 
