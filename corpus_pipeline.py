@@ -37,8 +37,9 @@ def secrets_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the texts into vocabulary pieces."""
-    return pieces.encode(docs, piece_model()).select("doc_id", "lang", "source", "pieces")
+    """Cut the texts into vocabulary pieces, and digest the texts that they decode to."""
+    text = pieces.decoded(spark, F.col("pieces"), piece_model())
+    return pieces.encode(docs, piece_model()).select("doc_id", "lang", "source", "pieces", F.sha2(text, 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -20,6 +20,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -276,17 +277,32 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "t
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)),
                                         mask=pa.array(missing) if len(values) else None)
 
-    return docs.withColumn(output, F.arrow_udf(sample, "array<int>")(
+    # Spark would repeat a deterministic function for every later use of the column.
+    return docs.withColumn(output, F.arrow_udf(sample, "array<int>").asNondeterministic()(
         F.col(text).cast("string"), F.xxhash64(F.lit(seed), F.col(key))))
 
 
 def decoded(spark, pieces: Column, model_file: str) -> Column:
     """The exact text that ``encode`` cut into the given pieces; null for null."""
-    shared = spark.sparkContext.broadcast(load_vocabulary(model_file))
+    shared = spark.sparkContext.broadcast(load_vocabulary(model_file).bytes_of)
 
     def join(ids: pa.Array) -> pa.Array:
-        parts = shared.value.bytes_of
-        return pa.array([None if row is None else b"".join([parts[i] for i in row])[1:].decode()
-                         for row in ids.to_pylist()], pa.string())
+        spellings = pa.array(shared.value, pa.large_binary())
+        # A few texts at a time, since the buffers of a whole batch take several times its size.
+        parts = [join_some(ids.slice(at, 200), spellings) for at in range(0, len(ids), 200)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def join_some(ids: pa.Array, spellings: pa.Array) -> pa.Array:
+        spelled = spellings.take(ids.flatten())
+        # The bytes of all pieces lie in one buffer, so texts need only their own bounds in it.
+        _, ends, letters = spelled.buffers()
+        ends = np.frombuffer(ends, np.int64)[:len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        bounds = ends[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
+        # Every text that isn't empty was given a blank in front.
+        letters = np.delete(np.frombuffer(letters or b"", np.uint8)[:ends[-1]], bounds[:-1][sizes > 0])
+        bounds[1:] -= np.cumsum(sizes > 0)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+        return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
 
     return F.arrow_udf(join, "string")(pieces)

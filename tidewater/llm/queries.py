@@ -108,9 +108,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut every document into sampled vocabulary pieces."""
+    """Cut every document into sampled vocabulary pieces, and digest the text that they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pieces.encode(docs, piece_model()).select("doc_id", "pieces")
+    text = pieces.decoded(spark, F.col("pieces"), piece_model())
+    return pieces.encode(docs, piece_model()).select("doc_id", "pieces", F.sha2(text, 256).alias("decoded_sha256"))
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
