@@ -155,7 +155,8 @@ class Lattices:
         while len(active):
             step += 1
             uniform = (mix(seeds[active] + np.uint64(step * int(_RADIX) % 2**64)) >> np.uint64(11)).astype(np.float64) / 2**53
-            edge = np.minimum(np.searchsorted(self.bound, at + uniform, side="right"), len(self.bound) - 1)
+            drawn = np.minimum(at + uniform, np.nextafter(at + 1.0, 0))  # the sum may round up to the next place
+            edge = np.searchsorted(self.bound, drawn, side="right")
             owner.append(active)
             token.append(self.token[edge])
             at = self.start[edge]
