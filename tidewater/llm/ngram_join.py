@@ -177,15 +177,19 @@ def most_shared(first: pa.Array, second: pa.Array) -> pa.Array:
 
 
 def bound_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What sketches tell of each pair: (a, b, size, equal, closest), the last the least possible distance."""
-    one, two = (profiles.select(F.col("doc").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    """What sketches tell of each pair: (a, b, size, equal, closest), the last the least possible distance.
+
+    Where an id has several texts, a pair has a row for each two of them: what is known of
+    one text doesn't hold for another.  Empty sets are similar to nothing and left out.
+    """
+    one, two = (profiles.where("n_shingles > 0").select(F.col("doc").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
                 for c in "ab")
     most = F.least(F.arrow_udf(most_shared, "long")("sketch_a", "sketch_b"), "size_a", "size_b")
     both = pairs.join(one, "a").join(two, "b").select(
-        "a", "b", (F.col("sketch_a") == F.col("sketch_b")).alias("equal"), F.col("size_b").alias("size"),
+        "a", "b", (F.col("sketch_a") == F.col("sketch_b")).alias("equal"), F.col("size_b").cast("int").alias("size"),
         "size_a", most.alias("most"))
     closest = 1 - F.col("most") / (F.col("size_a") + F.col("size") - F.col("most"))
-    return both.groupBy("a", "b").agg(F.max("size").cast("int").alias("size"), F.max("equal").alias("equal"), F.min(closest).alias("closest"))
+    return both.select("a", "b", "size", "equal", closest.alias("closest")).distinct()
 
 
 def compare_pairs(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
@@ -240,7 +244,7 @@ def pair_distances(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: in
     unsure = ~F.col("equal") & (F.col("closest") <= 1 - similarity + 1e-9)
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     distance = 1 - F.col("shared") / union
-    exact = compare_pairs(docs, told.where(unsure).select("a", "b"), n).select(
+    exact = compare_pairs(docs, told.where(unsure).select("a", "b").distinct(), n).select(
         "a", "b", F.col("size_b").alias("size"), (F.col("shared") * 100 >= union * round(100 * similarity)).alias("near"),
         distance.alias("closest"), distance.alias("farthest"))
     return told.where(~unsure).select(
