@@ -134,7 +134,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """Train on up to ``max_texts`` labelled texts of ``max_chars`` characters in all.
 
     The texts are those with the smallest hashes of their ids, the same ones on every
-    run.  Labels other than 0 and 1, null ids and texts without a label are left out.
+    run; a text that no longer fits is skipped.  Labels other than 0 and 1, null ids and texts without a label are left out.
     """
     usable = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_y")).where(
         F.col("_id").isNotNull() & F.col("_y").isin(0, 1))
@@ -143,9 +143,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         F.broadcast(chosen), "_id").orderBy(F.xxhash64("_id"), "_id", "_t")
     texts, toxic, chars = [], [], 0
     for row in rows.toLocalIterator():
+        if chars + len(row._t or "") > max_chars:
+            continue
         chars += len(row._t or "")
-        if chars > max_chars:
-            break
         texts.append(row._t)
         toxic.append(row._y)
     return train(texts, toxic)
