@@ -1,14 +1,14 @@
 """Remove passages that an earlier document already contains.
 
-Documents are parsed relative to all earlier ones, as relative Lempel-Ziv parsing does:
-the parse walks a document, and wherever the words ahead occur in an indexed reference
-block, a factor grows as far as the occurrences go on.  Factors of at least ``length``
-words are duplicates.  Every place is looked up, also where two factors meet, so a
-passage that starts inside one factor and ends in the next is found too.
+Every run of ``length`` words is hashed, and a run that a document with a smaller id also
+holds is a duplicate.  Neighbouring duplicate runs are joined into one range, even if they
+come from different documents.  This replaces a relative Lempel-Ziv parse, which grows
+factors against a reference text: the words to remove need no reference positions, and a
+passage that lies across two factors is found too.
 
 The index is spread by content.  Each run of ``length`` words is filed under the
 smallest hash of the shorter runs inside it, its block.  Equal runs have equal blocks,
-and neighbouring runs mostly share theirs, so factors stay in one piece on the way.
+and neighbouring runs mostly share theirs, so ranges stay in one piece on the way.
 Only the first document of a batch that holds a run is sent; the others already know
 that it is theirs to drop.
 """
@@ -31,7 +31,7 @@ _FACTORS = "doc long, version long, start int, end int"
 
 
 def _factors(doc: np.ndarray, version: np.ndarray, place: np.ndarray, length: int) -> pa.RecordBatch:
-    """Join neighbouring places of a document into factors."""
+    """Join neighbouring places of a document into ranges of words."""
     order = np.lexsort((place, version, doc))
     doc, version, place = doc[order], version[order], place[order]
     new = np.ones(len(doc), dtype=bool)
