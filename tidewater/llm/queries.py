@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     chat,
     decontamination,
+    divergence,
     html_text,
     importance,
+    manifest,
     ngram_join,
     passages,
     pieces,
     quality_rules,
     secrets,
+    simhash,
     toxicity,
 )
 from tidewater.sources.tables import read_table
@@ -117,3 +120,24 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the conversations that no longer one continues."""
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the word use of each source with the other sources of its language and with all of it."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against a manifest of the table, a third of them with a changed text.
+
+    The change only lower-cases A-Z, so texts without capitals still agree.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return manifest.verify_documents(docs, F.when(changed, lower).otherwise(F.col("text")))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most two bits."""
+    return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
