@@ -148,6 +148,14 @@ class Lattices:
         group = np.cumsum(np.concatenate([[0], final[:-1]])) if len(end) else end
         self.bound = end + np.where(final, 1.0, np.minimum(running - base[group], 1.0))
 
+    def extend(self, other: Lattices) -> None:
+        """Add the words of another list behind the own ones."""
+        places = self.last[-1] + 1
+        self.bound = np.concatenate([self.bound, other.bound + places])
+        self.token = np.concatenate([self.token, other.token])
+        self.start, self.first, self.last = (np.concatenate([own, theirs + places]) for own, theirs in (
+            (self.start, other.start), (self.first, other.first), (self.last, other.last)))
+
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a sampled path for each occurrence, in order, and their number per occurrence."""
         active, at = np.arange(len(words)), self.last[words]
@@ -193,7 +201,7 @@ def _with_bytes(tokens: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabul
 class PieceSampler:
     """Cuts texts into sampled pieces; keeps the lattices of words met before."""
 
-    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 200_000):
+    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 60_000):
         self.vocabulary, self.max_words = vocabulary, max_words
         self.known: dict[str, int] = {}
         self.blocks: list[tuple[int, Lattices]] = []
@@ -206,6 +214,10 @@ class PieceSampler:
             numbers = [known.setdefault(u, len(known)) if k is None else k for u, k in zip(units, numbers, strict=True)]
             new = list(islice(reversed(known), len(known) - before))[::-1]
             self.blocks.append((before, Lattices(new, self.vocabulary)))
+            # Few blocks, each at least twice as long as the next, keep drawing fast.
+            while len(self.blocks) > 1 and self.blocks[-1][0] - self.blocks[-2][0] < 2 * (len(known) - self.blocks[-1][0]):
+                _, last = self.blocks.pop()
+                self.blocks[-1][1].extend(last)
         return np.array(numbers)
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +253,7 @@ class PieceSampler:
         return _with_bytes(out, ends[np.concatenate([[0], np.cumsum(sizes)])], self.vocabulary)
 
 
-def _groups(texts: list[str], max_chars: int = 2_000_000):
+def _groups(texts: list[str], max_chars: int = 200_000):
     start, size = 0, 0
     for k, text in enumerate(texts):
         if k > start and size + len(text) > max_chars:
@@ -257,7 +269,8 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "t
     """Add ``output``, the ids of a sampled segmentation of each text.
 
     The sample depends on the key, the text and ``seed`` only; rows equal in both get the
-    same pieces.  A null text gives null, an empty one no pieces.  Other columns pass
+    same pieces.  No piece reaches over a line break, or over the places where a run of more
+    than 32 characters without a blank is cut, every 32 characters.  A null text gives null, an empty one no pieces.  Other columns pass
     through; a column already called ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file, smoothness))
