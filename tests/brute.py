@@ -42,11 +42,10 @@ def parse_money(v):
 
 
 def parse_quantity(v):
-    d = parse_money(v)
-    if d is None:
+    if v is None or not NUMBER.fullmatch(v.strip()):
         return 0
-    n = int(d.to_integral_value(rounding=ROUND_DOWN))
-    return n if -(2 ** 31) <= n < 2 ** 31 else 0
+    n = int(Decimal(v.strip()).to_integral_value(rounding=ROUND_DOWN))
+    return max(n, -(2 ** 31)) if n < 2 ** 31 else 0
 
 
 def _dt(y, mo, d, h=0, mi=0, s=0, us=0):

@@ -3,14 +3,18 @@ daily replay against one real run per day."""
 
 from __future__ import annotations
 
+import shutil
+import uuid
 from datetime import date, datetime
 
 import pytest
 
 from test_cleaning import drop
+from tidewater.jobs import pipeline
 from tidewater.operators import cleaning
-from tidewater.plans import daily, etl
+from tidewater.plans import daily, etl, repair
 from tidewater.plans.warehouse import KEYS, Warehouse, build_star
+from tidewater.sources.stores import CatalogTables
 from tidewater.sources.tables import DROP_COLUMNS, read_drop
 
 
@@ -64,7 +68,7 @@ def test_replay_equals_one_run_per_day(spark, scratch):
     drops = day_drops(spark, SPEC)
     loop = Warehouse(spark, f"{scratch}/loop")
     for d in daily.delivery_days(drops):
-        daily.run_day(spark, drops, d, f"{scratch}/stg", loop.root)
+        daily.run_day(spark, drops, d, f"{scratch}/stg", f"{scratch}/loop")
     replayed = Warehouse(spark, f"{scratch}/replay")
     result = daily.replay(spark, drops)
     daily.apply_replay(replayed, result)
@@ -124,3 +128,86 @@ def test_empty_entity_keeps_previous_staging(spark, scratch):
     counts = etl.stage_tables(spark, cleaning.clean_all(empty), scratch)
     assert counts[0].row_count == 1
     assert [r.customer_id for r in etl.read_staged(spark, scratch)["customers"].collect()] == ["1"]
+
+
+def test_load_keeps_rows_of_tables_without_completion_markers(spark, scratch):
+    drops = day_drops(spark, SPEC)
+    daily.run_day(spark, drops, D1, f"{scratch}/stg", f"{scratch}/full")
+    # A copy without the marker files, as some stores and copying tools leave it.
+    shutil.copytree(f"{scratch}/full", f"{scratch}/copy", ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+    before = snapshot(Warehouse(spark, f"{scratch}/copy"))
+    daily.run_day(spark, drops, D4, f"{scratch}/stg", f"{scratch}/copy")
+    after = snapshot(Warehouse(spark, f"{scratch}/copy"))
+    assert all(set(before[t]) <= set(after[t]) for t in TABLES) and len(after["fact_order"]) == len(before["fact_order"]) + 1
+
+
+def test_load_that_inserts_nothing_leaves_the_mark(spark, scratch):
+    wh = Warehouse(spark, scratch)
+
+    def load(*orders):
+        rows = drop(spark, "orders", list(orders))
+        wh.load(spark, {"customers": cleaning.clean_customers(drop(spark, "customers", [{"customer_id": "c1"}])),
+                        "orders": cleaning.clean_orders(rows)})
+
+    load(order("o1", "c1", "2024-01-01 08:00:00"))
+    load(order("o1", "c1", "2024-01-20 08:00:00"))
+    assert wh.mark("fact_order") == datetime(2024, 1, 1, 8)
+    load(order("o2", "c1", "2024-01-10 08:00:00"))
+    assert {r.order_id for r in wh.table("fact_order").collect()} == {"o1", "o2"}
+
+
+def test_repair_adds_late_rows_and_relinks_placeholders(spark, scratch, monkeypatch):
+    drops = day_drops(spark, {**SPEC, "customers": SPEC["customers"] + [
+        (D4, {"customer_id": "c9", "created_at": "2023-01-01"}), (D4, {"customer_id": "c8"})],
+        "payments": SPEC["payments"] + [(D4, {"payment_id": "y3", "order_id": "o3", "amount": "1", "payment_timestamp": "2023-12-30"})]})
+    wh = Warehouse(spark, scratch)
+    days = daily.replay(spark, drops)
+    daily.apply_replay(wh, days)
+    loaded = snapshot(wh)
+
+    def stop(*args):
+        raise daily.StopRequested
+
+    with monkeypatch.context() as m:  # stopped before the switch: the old tables stay in use
+        m.setattr(wh.tables, "switch", stop)
+        with pytest.raises(daily.StopRequested):
+            repair.repair(wh, days)
+    assert snapshot(wh) == loaded
+    changes = {tuple(r) for r in repair.repair(wh, days).collect()}
+    assert changes == {
+        ("fact_order", "o3", "added", "c1", "p1"), ("fact_order", "o2", "relinked", "c2", "p1"), ("fact_order", "o5", "relinked", "c9", "p1"),
+        ("fact_payment", "y3", "added", "c1", None), ("fact_payment", "y2", "relinked", "c2", None)}
+    repaired = snapshot(wh)
+    assert {r[0] for r in repaired["dim_customer"]} == {"UNKNOWN", "c1", "c2", "c9"}  # c8 has no creation time
+    assert {r[0] for r in repaired["dim_date"]} == {r[0] for r in loaded["dim_date"]} | {date(2023, 12, 30)}
+    old, new = ({r[0]: r for r in s["fact_order"]} for s in (loaded, repaired))
+    assert set(new) == set(old) | {"o3"} and all(new[k][2:] == old[k][2:] for k in old)
+    assert repair.repair(wh, days).count() == 0 and snapshot(wh) == repaired
+    daily.run_day(spark, drops, D4, f"{scratch}/stg", scratch)  # later loads go on with the repaired tables
+    assert snapshot(wh) == repaired
+
+
+def test_catalog_tables_hold_what_folders_hold(spark, sf0001, scratch):
+    counts = {c.table_name: c.row_count for c in etl.run_etl(
+        spark, {e: read_drop(spark, sf0001, e) for e in cleaning.ENTITY_NAMES}, f"{scratch}/stg", f"{scratch}/wh", datetime(2026, 1, 1))}
+    rows = pipeline.load_catalog_tables(spark, sf0001).collect()
+    for storage_format in ("parquet", "orc"):
+        assert {r.table_name: r.row_count for r in rows if r.storage_format == storage_format} == counts
+    assert {r.table_name for r in rows if r.schema_name == "dwh"} == set(TABLES)
+
+
+def test_second_load_of_catalog_tables_inserts_nothing(spark, scratch):
+    drops = day_drops(spark, SPEC)
+    tag = uuid.uuid4().hex[:8]
+    staging, dwh = (CatalogTables(spark, f"{name}_{tag}", "orc", f"{scratch}/{name}") for name in ("staging", "dwh"))
+    folder = Warehouse(spark, f"{scratch}/folder")
+    first = etl.run_etl(spark, drops, staging, dwh, datetime(2026, 1, 1), log_tables=staging)
+    assert first == etl.run_etl(spark, drops, f"{scratch}/stg", folder.tables, datetime(2026, 1, 1))
+    assert snapshot(Warehouse(spark, dwh)) == snapshot(folder)
+    for name in TABLES:
+        stored = spark.table(f"dwh_{tag}.{name}")
+        assert stored.dtypes == folder.table(name).dtypes
+    again = etl.run_etl(spark, drops, staging, dwh, datetime(2026, 1, 2), log_tables=staging)
+    assert all(c.row_count == 0 for c in again if c.table_name in TABLES)
+    assert {r.table_name for r in spark.table(f"dwh_{tag}.etl_control").collect()} == {
+        "dim_customer", "dim_product", "fact_order", "fact_payment", "fact_event"}

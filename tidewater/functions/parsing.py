@@ -48,15 +48,16 @@ def _clean_stripped_id(s: Column) -> Column:
     int_digits = F.regexp_replace(F.regexp_extract(s, r"^[+-]?([0-9]+)", 1), r"^0+", "")
     plain = F.when(int_digits == "", F.lit("0")).when(s.startswith("-"), F.concat(F.lit("-"), int_digits)).otherwise(
         int_digits)
-    # An exponent moves the point within the digits.  Text with an exponent beyond
+    # An exponent moves the point within the digits.  Text with an exponent above
     # MAX_EXPONENT is kept, so that a short text can't become a huge one.
-    exponent = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")
+    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"),
+                          F.when(s.rlike("[eE]-"), F.lit(-1_000_000_000)))
     before = F.regexp_extract(s, r"^[+-]?([0-9]+)", 1)
     digits = F.concat(before, F.regexp_extract(s, r"^[+-]?[0-9]+\.([0-9]*)", 1))
-    point = F.greatest(F.length(before) + exponent, F.lit(0))
+    point = F.greatest(F.length(before) + F.greatest(exponent, F.lit(-1_000_000_000)), F.lit(0))
     moved = F.regexp_replace(F.rpad(digits, point, F.lit("0")), r"^0+", "")
     signed = F.when(moved == "", F.lit("0")).when(s.startswith("-"), F.concat(F.lit("-"), moved)).otherwise(moved)
-    truncated = F.when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), signed)
+    truncated = F.when(exponent <= MAX_EXPONENT, signed)
     return (
         F.when(s.rlike(_PLAIN_NUMBER), plain)
         .when(s.rlike(DECIMAL_NUMBER), F.coalesce(truncated, s))
@@ -73,11 +74,32 @@ def parse_money(c: Column | str) -> Column:
     return let(strip(c), lambda s: F.when(s.rlike(DECIMAL_NUMBER), s.try_cast(MONEY_TYPE)))
 
 
+TOO_LOW = -(1 << 31)
+
+
 def parse_quantity(c: Column | str) -> Column:
-    """Whole quantity: the money parse truncated toward zero, 0 when unparsable."""
-    value = parse_money(c)
-    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
-    return F.coalesce(whole.try_cast("int"), F.lit(0))
+    """Whole quantity: the number truncated toward zero, 0 when it is none.
+
+    A number too large for an int gives 0 as well (``exceeds_int`` finds it); one too far
+    below zero gives the least int, so it stays negative.
+    """
+    def whole(s: Column) -> Column:
+        value = F.when(s.rlike(DECIMAL_NUMBER), s.try_cast(MONEY_TYPE))
+        fits = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).try_cast("int")
+        return F.when(fits.isNull() & s.rlike(DECIMAL_NUMBER) & s.startswith("-"), F.lit(TOO_LOW)).otherwise(
+            F.coalesce(fits, F.lit(0)))
+    return let(strip(c), whole)
+
+
+def exceeds_int(c: Column | str) -> Column:
+    """Whether a text is a number too large for an int."""
+    return let(strip(c), lambda s: s.rlike(DECIMAL_NUMBER) & ~s.startswith("-") & F.floor(s.try_cast("double")).try_cast(
+        "int").isNull())
+
+
+def exceeds_money(c: Column | str) -> Column:
+    """Whether a text is a number too large for a money value."""
+    return let(strip(c), lambda s: s.rlike(DECIMAL_NUMBER) & s.try_cast(MONEY_TYPE).isNull())
 
 
 def money_text(c: Column | str) -> Column:

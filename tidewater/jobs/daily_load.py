@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import daily
+from tidewater.operators.quality import LOG_SCHEMA
+from tidewater.plans import daily, etl, repair
 from tidewater.plans.warehouse import Warehouse
+from tidewater.sources.stores import FolderTables
 from tidewater.sources.tables import fresh_dir, read_drops
 
 
@@ -39,3 +41,24 @@ def resume_after_failure(spark: SparkSession, tables_dir: str, fail_after: str =
     wh = daily.resume_after_failure(spark, drops, fresh_dir(spark, "resume-warehouse"),
                                     fresh_dir(spark, "resume-staging"), fail_day, fail_after)
     return wh.table("fact_order")
+
+
+def repair_daily_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every delivery day, then add the late rows and relink the placeholders; the facts changed."""
+    wh = Warehouse(spark, warehouse_dir or fresh_dir(spark, "repaired-warehouse"))
+    days = daily.replay(spark, read_drops(spark, tables_dir))
+    daily.apply_replay(wh, days)
+    return repair.repair(wh, days)
+
+
+def append_daily_staging(spark: SparkSession, tables_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage every delivery day beside the earlier ones; rows staged per table and day."""
+    return etl.append_staged_days(spark, read_drops(spark, tables_dir), staging_dir or fresh_dir(spark, "staged-days"))
+
+
+def daily_error_log(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Check each delivery day's rows against each other and log the findings of all days."""
+    tables = FolderTables(spark, log_dir or fresh_dir(spark, "daily-log"))
+    found = daily.daily_findings(read_drops(spark, tables_dir))
+    tables.append("error_log", found)
+    return tables.read("error_log", f"batch_day date, {LOG_SCHEMA}")

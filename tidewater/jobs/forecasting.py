@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import forecast
-from tidewater.sources.tables import fresh_dir, read_table
+from tidewater.operators import cleaning, forecast
+from tidewater.sources.tables import fresh_dir, read_drop, read_table
 
 KEY = "region"
 
@@ -24,6 +24,13 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _series(spark, tables_dir)
 
 
+def segment_order_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly order counts per customer city; orders without a known city are left out."""
+    customers = cleaning.clean_customers(read_drop(spark, tables_dir, "customers")).select("customer_id", "city")
+    orders = cleaning.clean_orders(read_drop(spark, tables_dir, "orders")).select("customer_id", "order_timestamp")
+    return forecast.monthly_series(orders.join(customers, "customer_id"), "city", "order_timestamp")
+
+
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.holdout_split(_series(spark, tables_dir), KEY)
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.jobs.sales import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL
 from tidewater.operators import cleaning, components, matching
-from tidewater.sources.tables import read_drop, read_table
+from tidewater.operators.lookup import left_lookup
+from tidewater.sources.tables import fresh_dir, read_drop, read_table
 
 
 def resolve_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +25,28 @@ def component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.component_sizes(read_table(spark, tables_dir, "user_ids"), sentinel=0)
 
 
+def merge_listener_ids(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Rewrite the listening log with merged user ids; the plays of each person.
+
+    The whole log is written to ``log_dir`` with each user id replaced by the least id it is
+    linked with; plays without a user keep their null.  The summary is built from one row
+    per user id.
+    """
+    plays = read_table(spark, tables_dir, "listening_logs")
+    path = fresh_dir(spark, "linked-ids")
+    resolve_ids_sentinel(spark, tables_dir).select(F.col("id"), F.col("new_id").alias("person_id")).write.parquet(path)
+    people = spark.read.parquet(path)
+    person = F.coalesce("person_id", "user_id")
+    merged = left_lookup(plays, "user_id", people, "id", "person_id")
+    merged.withColumn("user_id", person).select(*plays.columns).write.parquet(log_dir or fresh_dir(spark, "merged-log"))
+
+    users = plays.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.min("listen_time").alias("first"), F.max("listen_time").alias("last"))
+    return users.join(people, users["user_id"] == people["id"], "left").groupBy(person.alias("person_id")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("plays").alias("plays"), F.min("first").alias("first_listen"),
+        F.max("last").alias("last_listen"))
+
+
 def canonical_id_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     artists = read_table(spark, tables_dir, "artists")
     return matching.canonical_by_name(artists, "artist_id", "name")

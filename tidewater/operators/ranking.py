@@ -53,3 +53,23 @@ def top_fraction(df: DataFrame, order: list[Column], fraction: float = 0.2, name
     n = df.count()
     k = fraction_size(fraction, n)
     return global_row_number(df, order, name).where(F.col(name) <= k)
+
+
+def highest_fraction(df: DataFrame, score: str, tie: str, fraction: float = 0.2) -> DataFrame:
+    """The ceil(fraction * n) rows with the highest score, equal scores by the smallest ``tie``.
+
+    A histogram of the scores tells the lowest score that gets in and how many of its rows
+    do.  Only those rows are ranked; all others are a plain filter.  Scores are counts, so
+    the histogram is short: counts of n events take at most sqrt(2 n) values.
+    """
+    histogram = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
+    k = fraction_size(fraction, histogram.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
+    down_to = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lowest = histogram.withColumn("_to", F.sum("_n").over(down_to)).where(F.col("_to") >= k).orderBy(F.col("_to")).first()
+    if lowest is None or k == 0:
+        return df.limit(0)
+    ties = df.where(F.col(score) == lowest[score])
+    if lowest["_to"] > k:
+        wanted = k - (lowest["_to"] - lowest["_n"])
+        ties = global_row_number(ties, [F.col(tie).asc()], "_rank").where(F.col("_rank") <= wanted).drop("_rank")
+    return df.where(F.col(score) > lowest[score]).unionByName(ties)

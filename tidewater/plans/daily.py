@@ -30,7 +30,6 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +47,11 @@ from tidewater.plans.warehouse import (
     placeholder_product,
     product_rows,
 )
-from tidewater.sources import storage
+from tidewater.sources.tables import fresh_dir
 
 log = logging.getLogger(__name__)
 
-DAY = "batch_day"
+DAY = etl.DAY
 # Keys present before the replayed days count as loaded on this day.
 BEFORE_ALL = date(1900, 1, 1)
 MARKED_TABLES = {
@@ -98,9 +97,7 @@ class StartState:
     def from_warehouse(wh: Warehouse, staging_dir: str | None = None) -> StartState:
         keys = {name: wh.table(name).select(key) for name, key in KEYS.items()}
         marks = {t: wh.mark(t) for t in MARKED_TABLES}
-        staged = None
-        if staging_dir and storage.exists(wh.spark, f"{staging_dir.rstrip('/')}/stg_orders"):
-            staged = etl.read_staged(wh.spark, staging_dir, ("orders",))["orders"]
+        staged = etl.read_staged(wh.spark, staging_dir, ("orders",)).get("orders") if staging_dir else None
         return StartState(marks, keys, staged)
 
 
@@ -112,6 +109,8 @@ class ReplayResult:
     day_marks: dict[str, list[tuple[date, datetime, datetime]]]
     final_marks: dict[str, datetime]
     daily: dict[str, DataFrame] = field(default_factory=dict)
+    # The cleaned rows, with the day, that the facts were loaded from.
+    loaded: dict[str, DataFrame] = field(default_factory=dict)
     # Every delivery day with raw rows, cleaned to nothing or not: each one runs.
     run_days: list[date] = field(default_factory=list)
 
@@ -191,8 +190,12 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
         if last_day is not None:
             df = df.where(F.col(DAY) <= F.lit(last_day))
         ranged[e] = df
-    # Each day's cleaned rows are read by several passes; keep them at hand.
-    daily = {e: df.persist(StorageLevel.MEMORY_AND_DISK) for e, df in daily_clean(ranged).items()}
+    # Each day's cleaned rows are read by several passes, so they are stored once.
+    daily = {}
+    for e, df in daily_clean(ranged).items():
+        path = fresh_dir(spark, f"daily-{e}")
+        df.write.parquet(path)
+        daily[e] = spark.read.schema(df.schema).parquet(path)
     rows: dict[str, DataFrame] = {}
     day_marks, final_marks = {}, {}
 
@@ -260,7 +263,8 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
 
     for table, marks in day_marks.items():
         final_marks[table] = marks[-1][2] if marks else start.marks[table]
-    return ReplayResult(rows, day_marks, final_marks, daily, delivery_days(ranged))
+    return ReplayResult(rows, day_marks, final_marks, daily,
+                        {"fact_order": orders, "fact_payment": pays, "fact_event": events}, delivery_days(ranged))
 
 
 def skipped_late_orders(spark: SparkSession, result: ReplayResult, start: StartState | None = None) -> DataFrame:
@@ -360,7 +364,7 @@ def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
         wh.insert_if_absent(name, result.rows[name].drop(DAY), run_id)
     log = replay_error_log(spark, result)
     if log is not None:
-        log.write.mode("append").parquet(wh.path("error_log"))
+        wh.tables.append("error_log", log)
     for table, mark in result.final_marks.items():
         if mark != wh.mark(table):
             wh.set_mark(table, mark)
@@ -422,3 +426,25 @@ def resume_after_failure(spark: SparkSession, drops: dict[str, DataFrame], wareh
     later = replay(spark, drops, start=start, first_day=fail_day + timedelta(days=1))
     apply_replay(wh, later)
     return wh
+
+
+def daily_findings(drops: dict[str, DataFrame]) -> DataFrame:
+    """The findings of every delivery day, its rows checked against each other only.
+
+    Unlike the log of the load job, which checks an entity without rows on a day by its
+    earlier staging, rows of other days never count here.  A check against another entity
+    needs drop rows of both on that day.  Returns the day and the error-log columns.
+    """
+    cleaned = daily_clean(drops)
+    parts = [quality.invalid_emails(cleaned["customers"], carry=(DAY,))]
+    for child, key, fk, parent in (("orders", "order_id", "customer_id", "customers"), ("payments", "payment_id", "order_id", "orders"),
+                                   ("events", "event_id", "customer_id", "customers")):
+        # One row per day: small, whatever the size of the drops.
+        delivered = F.broadcast(drops[parent].select(DAY).distinct())
+        parts.append(quality.orphans(cleaned[child].join(delivered, DAY, "left_semi"), key, fk, cleaned[parent],
+                                     cleaning.KEYS[parent], f"stg_{child}", parent, carry=(DAY,), match=((DAY, DAY),)))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    run_time = F.col(DAY).cast("timestamp_ntz")
+    return quality.log_rows(found, run_time).select(F.to_date("error_timestamp").alias(DAY), "*")

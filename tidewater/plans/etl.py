@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tidewater.operators import cleaning, quality
 from tidewater.plans.warehouse import Warehouse
 from tidewater.sources import extract, storage
+from tidewater.sources.stores import FolderTables, Tables, tables_at
 
 log = logging.getLogger(__name__)
 
+DAY = "batch_day"
+
 
 @dataclass
 class TableCount:
@@ -31,7 +34,7 @@ class TableCount:
     row_count: int | None
 
 
-def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir: str,
+def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging: str | Tables,
                  after_write=None) -> list[TableCount]:
     """Replace each staging table ``stg_<entity>`` with its cleaned rows.
 
@@ -41,42 +44,55 @@ def stage_tables(spark: SparkSession, cleaned: dict[str, DataFrame], staging_dir
     reuses the probe's shuffle output and cached partitions instead of cleaning
     twice; lost blocks are recomputed from lineage.  A write error fails the job.
     """
-    out = []
+    out, tables = [], tables_at(spark, staging)
     for entity, df in cleaned.items():
-        target = f"{staging_dir.rstrip('/')}/stg_{entity}"
+        target = f"stg_{entity}"
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if kept.isEmpty():
-                out.append(TableCount(f"stg_{entity}", staged_count(spark, target)))
+                held = tables.read(target, cleaning.CLEAN_SCHEMAS[entity]).count() if tables.exists(target) else 0
+                out.append(TableCount(target, held))
                 continue
             obs = Observation(f"stage_{entity}_{uuid.uuid4().hex[:8]}")
-            kept.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+            tables.replace(target, kept.observe(obs, F.count(F.lit(1)).alias("n")))
             n = int(obs.get["n"])
         finally:
             kept.unpersist()
         if after_write is not None:
-            after_write(f"stg_{entity}")
-        out.append(TableCount(f"stg_{entity}", n))
+            after_write(target)
+        out.append(TableCount(target, n))
     return out
 
 
-def staged_count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count() if storage.exists(spark, path) else 0
-
+def append_staged_days(spark: SparkSession, drops: dict[str, DataFrame], staging: str | FolderTables) -> DataFrame:
+    """Keep the cleaned rows of every delivery day: (table_name, batch_day, row_count).
 
-def read_staged(spark: SparkSession, staging_dir: str, entities=cleaning.ENTITY_NAMES) -> dict[str, DataFrame]:
+    Each day's rows are cleaned on their own and become that day's part of the table
+    ``stg_<entity>``.  Other days stay as they are, and a day that is loaded again replaces
+    its own part, so its rows don't double.  A day without cleaned rows adds none.  The
+    result covers the days of ``drops``.  A write error fails the job.
+    """
+    tables, counts = tables_at(spark, staging), None
+    for entity, raw in drops.items():
+        name = f"stg_{entity}"
+        cleaned = cleaning.CLEANERS[entity](raw, per=(DAY,))
+        tables.replace_parts(name, cleaned.hint("rebalance", DAY), DAY)
+        days = raw.select(DAY).distinct()
+        part = tables.read(name, f"{cleaning.CLEAN_SCHEMAS[entity]}, {DAY} date").join(days, DAY, "left_semi").groupBy(
+            F.lit(name).alias("table_name"), DAY).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def read_staged(spark: SparkSession, staging: str | Tables, entities=cleaning.ENTITY_NAMES) -> dict[str, DataFrame]:
     """The staging tables that exist, by entity."""
-    out = {}
-    for entity in entities:
-        path = f"{staging_dir.rstrip('/')}/stg_{entity}"
-        if storage.exists(spark, path):
-            out[entity] = spark.read.schema(cleaning.CLEAN_SCHEMAS[entity]).parquet(path)
-    return out
+    tables = tables_at(spark, staging)
+    return {e: tables.read(f"stg_{e}", cleaning.CLEAN_SCHEMAS[e]) for e in entities if tables.exists(f"stg_{e}")}
 
 
-def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: str, run_time: datetime,
+def log_findings(spark: SparkSession, staged: dict[str, DataFrame], tables: str | Tables, run_time: datetime,
                  after_write=None) -> int:
-    """Run the checks over the staged tables and append the findings to the error log.
+    """Run the checks over the staged tables and append the findings to the table ``error_log``.
 
     Returns the number of findings appended.  A failed log write is reported
     and does not fail the load; it returns 0.
@@ -87,7 +103,7 @@ def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: st
     rows = quality.log_rows(findings, run_time)
     obs = Observation(f"error_log_{uuid.uuid4().hex[:8]}")
     try:
-        rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(log_path)
+        tables_at(spark, tables).append("error_log", rows.observe(obs, F.count(F.lit(1)).alias("n")))
     except Exception as exc:  # the load goes on without its log
         log.error("error log write failed: %s", exc)
         return 0
@@ -99,27 +115,30 @@ def log_findings(spark: SparkSession, staged: dict[str, DataFrame], log_path: st
 def run_etl(
     spark: SparkSession,
     sources: dict[str, DataFrame | None],
-    staging_dir: str,
-    warehouse_dir: str,
+    staging: str | Tables,
+    warehouse: str | Tables,
     run_time: datetime,
     after_write=None,
     run_id: str | None = None,
+    log_tables: str | Tables | None = None,
 ) -> list[TableCount]:
     """Extract, clean, stage, check, log and load one set of sources.
 
     ``sources`` maps entity names to their raw rows; a missing (None) or empty
     source is skipped and its staging table is left as it was.  When no source
     has rows the job stops before staging and writes nothing.  ``after_write``
-    is called with a table name after every write.
+    is called with a table name after every write.  ``staging`` and ``warehouse``
+    are folders or catalog schemas; the error log is kept with the warehouse
+    unless ``log_tables`` names another place.
     """
     present = {e: df for e, df in sources.items() if df is not None and not df.isEmpty()}
     if not present:
         raise NoSourceLoaded("no source could be read; nothing was staged")
-    staged_counts = stage_tables(spark, cleaning.clean_all(present), staging_dir, after_write)
-    staged = read_staged(spark, staging_dir)
-    wh = Warehouse(spark, warehouse_dir, after_write)
+    staged_counts = stage_tables(spark, cleaning.clean_all(present), staging, after_write)
+    staged = read_staged(spark, staging)
+    wh = Warehouse(spark, warehouse, after_write)
     wh.ensure_tables()
-    logged = log_findings(spark, staged, wh.path("error_log"), run_time, after_write)
+    logged = log_findings(spark, staged, log_tables or wh.tables, run_time, after_write)
     loads = wh.load(spark, staged, now=run_time, run_id=run_id or run_time.isoformat())
     return staged_counts + [TableCount("error_log", logged)] + [
         TableCount(r.table_name, r.rows_inserted) for r in loads]

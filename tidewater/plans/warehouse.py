@@ -1,8 +1,8 @@
 """The insert-only star schema: three dimensions, three facts, load marks.
 
 The pure builders turn staged (cleaned) entities into the rows a load inserts.
-``Warehouse`` keeps the tables as Parquet folders and performs the load: rows are
-inserted only for keys the target lacks (an anti join against the target), data
+``Warehouse`` keeps the tables below a folder or in a catalog schema and performs the load:
+rows are inserted only for keys the target lacks (an anti join against the target), data
 is written before the table's mark moves, and a rerun inserts nothing.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import calendar_columns
 from tidewater.operators.quality import LOG_SCHEMA
+from tidewater.sources.stores import Tables, tables_at
 
 
 UNKNOWN = "UNKNOWN"
@@ -146,15 +147,22 @@ def order_rows(
 
 def payment_rows(
     stg_payments: DataFrame,
-    stg_orders: DataFrame,
-    customer_keys: DataFrame,
+    stg_orders: DataFrame | None,
+    customer_keys: DataFrame | None,
     mark: datetime | None = INITIAL_MARK,
 ) -> DataFrame:
-    """Payment facts; the customer is reached through the staged order of the payment."""
+    """Payment facts; the customer is reached through the staged order of the payment.
+
+    A report that doesn't read the customer may pass None for both and skip the joins;
+    the column is null then.
+    """
     p = after_mark(stg_payments, "payment_timestamp", mark)
-    order_customer = stg_orders.select(F.col("order_id").alias("_oid"), F.col("customer_id"))
-    p = p.join(order_customer, p["order_id"] == order_customer["_oid"], "left").drop("_oid")
-    p = resolve_key(p, "customer_id", customer_keys, "customer_id")
+    if stg_orders is None:
+        p = p.withColumn("customer_id", F.lit(None).cast("string"))
+    else:
+        order_customer = stg_orders.select(F.col("order_id").alias("_oid"), F.col("customer_id"))
+        p = p.join(order_customer, p["order_id"] == order_customer["_oid"], "left").drop("_oid")
+        p = resolve_key(p, "customer_id", customer_keys, "customer_id")
     return p.select(
         "payment_id", "order_id", "customer_id",
         F.to_date("payment_timestamp").alias("date_id"),
@@ -215,6 +223,10 @@ MARKED_TIME = {"customers": "created_at", "orders": "order_timestamp",
                "payments": "payment_timestamp", "events": "event_timestamp"}
 
 
+def new_run_id() -> str:
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass
 class LoadResult:
     table_name: str
@@ -222,11 +234,14 @@ class LoadResult:
 
 
 class Warehouse:
-    """Parquet-backed star schema with insert-if-absent loads and load marks."""
+    """The star schema with insert-if-absent loads and load marks.
+
+    ``place`` is a folder, or the tables of a catalog schema.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, after_write=None):
+    def __init__(self, spark: SparkSession, place: str | Tables, after_write=None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = tables_at(spark, place)
         # Called with a table name after every write; lets a caller stop a load
         # at any point (a failing hook fails the load there).
         self.after_write = after_write
@@ -235,38 +250,29 @@ class Warehouse:
         if self.after_write is not None:
             self.after_write(name)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+    def run_column(self, name: str) -> str | None:
+        """The column that files a table's rows by run, where the store keeps one."""
+        return LOAD_RUN if name in KEYS and self.tables.keeps_runs else None
 
     def ensure_tables(self) -> None:
-        """Create every missing table with its declared schema."""
+        """Create every missing table with its declared schema; existing ones stay as they are.
+
+        The error log is created by the first run that writes to it.
+        """
         for name in SCHEMAS:
-            if not self.exists(name):
-                empty = self.spark.createDataFrame([], SCHEMAS[name])
-                if name in KEYS:
-                    empty = empty.withColumn(LOAD_RUN, F.lit(None).cast("string"))
-                    empty.write.mode("overwrite").partitionBy(LOAD_RUN).parquet(self.path(name))
-                else:
-                    empty.write.mode("overwrite").parquet(self.path(name))
+            if name != "error_log" and not self.tables.exists(name):
+                run = self.run_column(name)
+                empty = self.spark.createDataFrame([], SCHEMAS[name] + (f", {run} string" if run else ""))
+                self.tables.create(name, empty, run)
 
     def table(self, name: str, with_run: bool = False) -> DataFrame:
         """The table as stored now (a fresh file listing on every call)."""
+        schema = SCHEMAS[name] + (f", {LOAD_RUN} string" if self.run_column(name) else "")
         cols = _columns(name) + ([LOAD_RUN] if with_run else [])
-        if not self.exists(name):
-            empty = self.spark.createDataFrame([], SCHEMAS[name])
-            return empty.withColumn(LOAD_RUN, F.lit(None).cast("string")).select(*cols)
-        if name not in KEYS:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        schema = SCHEMAS[name] + f", {LOAD_RUN} string"
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*cols)
-
-    def insert_if_absent(self, name: str, rows: DataFrame, run_id: str = "initial") -> int:
+        stored = self.tables.read(name, schema) if self.tables.exists(name) else self.spark.createDataFrame([], schema)
+        return stored.select(*cols)
+
+    def insert_if_absent(self, name: str, rows: DataFrame, run_id: str | None = None) -> int:
         """Append rows whose key the table lacks; returns the number appended.
 
         Rows land in the table's ``load_run`` partition of this run, so a run can
@@ -274,17 +280,23 @@ class Warehouse:
         are counted by an observation of the write itself, so the anti join
         against the target is evaluated once, before the append.
         """
-        key = KEYS[name]
+        key, run = KEYS[name], self.run_column(name)
         present = self.table(name).select(key)
-        new = rows.select(*_columns(name)).join(present, key, "left_anti").withColumn(LOAD_RUN, F.lit(run_id))
+        new = rows.select(*_columns(name)).join(present, key, "left_anti").select(*_columns(name))
+        if run:
+            new = new.withColumn(run, F.lit(run_id or new_run_id()))
         obs = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
-        (new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(LOAD_RUN)
-         .parquet(self.path(name)))
+        self.tables.append(name, new.observe(obs, F.count(F.lit(1)).alias("n")), run)
         self._wrote(name)
         return int(obs.get["n"])
 
     def inserted_by(self, name: str, run_id: str) -> int:
-        """Rows the given run inserted (its partition only), placeholders not counted."""
+        """Rows the given run inserted (its partition only), placeholders not counted.
+
+        A store that doesn't file rows by run gives 0.
+        """
+        if not self.run_column(name):
+            return 0
         rows = self.table(name, with_run=True).where(F.col(LOAD_RUN) == run_id)
         return rows.where(F.col(KEYS[name]).cast("string") != UNKNOWN).count()
 
@@ -295,11 +307,11 @@ class Warehouse:
 
     def set_mark(self, name: str, ts: datetime, loaded_at: datetime | None = None) -> None:
         row = [(name, ts, loaded_at or datetime.now())]
-        self.spark.createDataFrame(row, SCHEMAS["etl_control"]).write.mode("append").parquet(self.path("etl_control"))
+        self.tables.append("etl_control", self.spark.createDataFrame(row, SCHEMAS["etl_control"]))
         self._wrote(f"mark:{name}")
 
     def load(self, spark: SparkSession, staged: dict[str, DataFrame], now: datetime | None = None,
-             run_id: str = "initial") -> list[LoadResult]:
+             run_id: str | None = None) -> list[LoadResult]:
         """Placeholders, then dimensions, then facts, from the staged tables.
 
         Each marked table loads only rows after its mark; after the run inserted
@@ -307,8 +319,12 @@ class Warehouse:
         Data is always written before its mark, and whether the run inserted
         rows is read back from the run's own partition, so a load stopped at
         any point and started again with the same ``run_id`` ends exactly as an
-        uninterrupted run would.
+        uninterrupted run would.  Without a ``run_id`` each load is a run of its own;
+        one stopped between a table's data and its mark then leaves the old mark, and
+        the next load looks at those rows again.  The same holds for catalog tables,
+        which aren't filed by run.
         """
+        run_id = run_id or new_run_id()
         self.ensure_tables()
         results: list[LoadResult] = []
         seeded = {

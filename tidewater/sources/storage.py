@@ -21,3 +21,30 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished files in a folder; none where it doesn't exist."""
+    fs, p = _fs_path(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if not n.startswith((".", "_"))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small new file in place at once: it is written under a hidden name first."""
+    folder, name = path.rsplit("/", 1)
+    fs, hidden = _fs_path(spark, f"{folder}/.{name}.tmp")
+    stream = fs.create(hidden, True)
+    stream.write(text.encode())
+    stream.close()
+    if not fs.rename(hidden, _fs_path(spark, path)[1]):
+        raise FileExistsError(path)
