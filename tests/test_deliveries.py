@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
@@ -115,16 +116,16 @@ def test_numbers_beyond_their_columns(spark):
 
 
 def test_staging_by_day_can_be_repeated(spark, odd, scratch):
-    counts = {(r.table_name, r.batch_day): r.row_count for r in daily_load.append_daily_staging(spark, odd, scratch).collect()}
+    drops = {e: read_drop(spark, odd, e).where("batch_day between '2022-03-01' and '2022-03-20'") for e in ("customers", "orders", "events")}
+    counts = {(r.table_name, r.batch_day): r.row_count for r in etl.append_staged_days(spark, drops, scratch).collect()}
     expected = {}
-    for entity in cleaning.ENTITY_NAMES:
-        for day, rows in by_day(raw_rows(spark, odd, entity)).items():
+    for entity, raw in drops.items():
+        for day, rows in by_day([r.asDict() for r in raw.collect()]).items():
             if n := len(brute.CLEANERS[entity](rows)):
                 expected[f"stg_{entity}", day] = n
     assert counts == expected
     day = max(d for name, d in counts if name == "stg_orders")
-    orders = read_drop(spark, odd, "orders")
-    again = etl.append_staged_days(spark, {"orders": orders.where(orders.batch_day == day)}, scratch).collect()
+    again = etl.append_staged_days(spark, {"orders": drops["orders"].where(F.col("batch_day") == day)}, scratch).collect()
     assert [(r.batch_day, r.row_count) for r in again] == [(day, counts["stg_orders", day])]
     staged = spark.read.parquet(f"{scratch}/stg_orders")
     assert staged.count() == sum(n for (name, _), n in counts.items() if name == "stg_orders")

@@ -2,7 +2,8 @@
 
 A delivery folder holds customers.csv, orders.json (one JSON array),
 products.xlsx (sheet 'products'), payments.csv ('^'-separated) and events.xml
-(<event> elements).  A source that is missing, unreadable or empty is skipped and
+(<event> elements).  Each may also be a folder of such files, read as one source in the
+order of their names.  A source that is missing, unreadable or empty is skipped and
 reported; the run goes on with the rest.
 """
 
@@ -41,13 +42,13 @@ def read_source(spark: SparkSession, path: str, src: SourceFile) -> DataFrame:
     """Read one source file with every field as text, plus ``file`` and ``row_pos``."""
     columns = DROP_COLUMNS[src.entity]
     if src.kind == "csv":
-        df = readers.read_delimited(spark, path, sep=src.sep)
+        df = readers.read_delimited(spark, path, sep=src.sep, running=True)
     elif src.kind == "json":
-        df, bad = readers.read_json_documents(spark, path, columns)
+        df, bad = readers.read_json_documents(spark, path, columns, running=True)
         if not bad.isEmpty():
             raise ValueError(f"{path} is not one JSON document")
     elif src.kind == "xml":
-        df = readers.read_xml_rows(spark, path, "event", columns)
+        df = readers.read_xml_rows(spark, path, "event", columns, running=True)
     elif src.kind == "xlsx":
         df = readers.read_workbooks(spark, path, "products", columns)
     else:

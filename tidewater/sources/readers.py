@@ -1,7 +1,8 @@
 """Readers for the delivery formats: CSV, delimited text, JSON documents, XML, workbooks.
 
 Every reader returns all business fields as text (no type inference), plus the
-source ``file`` and ``row_pos``, the 1-based position of the record in its file.
+source ``file`` and ``row_pos``, the 1-based position of the record in its file, or in a
+delivery of many files taken as one (``running``).
 Positions come from the scan itself: a split's start offset and the order of
 rows inside a task, so no sort of the data is needed to number it.
 """
@@ -32,9 +33,11 @@ def _null_if_token(c: str, tokens=NULL_TOKENS) -> Column:
     return F.when((col == "") | col.isin(*tokens), F.lit(None).cast("string")).otherwise(col).alias(c)
 
 
-def with_positions(df: DataFrame) -> DataFrame:
+def with_positions(df: DataFrame, running: bool = False) -> DataFrame:
     """Add ``file`` and ``row_pos`` (1-based record position within its file).
 
+    With ``running`` the positions go on from file to file, in the order of their paths.
+
     Rows of one file split arrive in file order inside one task, and
     ``monotonically_increasing_id`` numbers them in that order.  Per split, the
     first id and the row count give the offsets; splits of a file are ordered
@@ -48,7 +51,8 @@ def with_positions(df: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     )
     splits = tagged.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    by_split = Window.orderBy("_file", "_block") if running else Window.partitionBy("_file").orderBy("_block")
+    earlier = by_split.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     out = tagged.join(splits, ["_file", "_block"])
     pos = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
@@ -56,7 +60,7 @@ def with_positions(df: DataFrame) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True,
-                   null_tokens=NULL_TOKENS) -> DataFrame:
+                   null_tokens=NULL_TOKENS, running: bool = False) -> DataFrame:
     """A header CSV (or other separator) with every field as text.
 
     Column names are standardised (lower case, stripped, spaces to '_').  Empty
@@ -77,11 +81,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bo
     )
     names = [standardize_name(c) for c in raw.columns]
     # Positions are taken straight off the scan, before any projection.
-    positioned = with_positions(raw).toDF("file", "row_pos", *names)
+    positioned = with_positions(raw, running).toDF("file", "row_pos", *names)
     return positioned.select("file", "row_pos", *[_null_if_token(c, null_tokens) for c in names])
 
 
-def read_json_documents(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def read_json_documents(spark: SparkSession, path: str, columns: list[str], running: bool = False) -> tuple[DataFrame, DataFrame]:
     """Files that each hold one JSON document, an array of objects (not JSON lines).
 
     Every field is read as text as written; a missing key or JSON null gives
@@ -97,7 +101,7 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str]) -> t
         .option("primitivesAsString", True)
         .json(path)
     )
-    positioned = with_positions(raw)
+    positioned = with_positions(raw, running)
     # A malformed document leaves every field null.  Testing a field too makes
     # the scan read it, which Spark requires besides the corrupt-record column.
     broken = F.col("_corrupt_record").isNotNull() & F.col(f"`{columns[0]}`").isNull()
@@ -106,7 +110,7 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str]) -> t
     return good, bad
 
 
-def read_xml_rows(spark: SparkSession, path: str, row_tag: str, columns: list[str]) -> DataFrame:
+def read_xml_rows(spark: SparkSession, path: str, row_tag: str, columns: list[str], running: bool = False) -> DataFrame:
     """Every ``row_tag`` element, at any depth, with one text field per child.
 
     A missing or empty child gives null; text is unescaped and keeps its white
@@ -121,7 +125,7 @@ def read_xml_rows(spark: SparkSession, path: str, row_tag: str, columns: list[st
         .schema(schema)
         .load(path)
     )
-    positioned = with_positions(raw)
+    positioned = with_positions(raw, running)
     return positioned.select("file", "row_pos",
                              *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in columns])
 
