@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from conftest import data_dir
+from tidewater.jobs import sales
 from tidewater.operators import cleaning
 from tidewater.plans import sales_reports as sr
 from tidewater.plans.warehouse import UNKNOWN, build_star
@@ -76,3 +77,9 @@ def test_last_activity_and_customers_without_orders(star):
                       if c["customer_id"] not in buyers and c["customer_id"] != UNKNOWN)
     got = [tuple(r) for r in sr.customers_without_orders(built["dim_customer"], built["fact_order"]).collect()]
     assert got == expected
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf0001):
+    scans = sales.monthly_revenue(spark, sf0001)._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = {name for k in range(scans.size()) for name in scans.apply(k).requiredSchema().fieldNames()}
+    assert read == {"order_id", "product_id", "quantity", "unit_price", "order_timestamp", "line_no"}

@@ -10,14 +10,11 @@ def first_per_key(df: DataFrame, key: str | list[str], order: str = "line_no") -
     """One row per key value: the row with the smallest ``order`` value.
 
     A null key is one key of its own.  ``order`` must be unique, which makes the
-    result deterministic.  The minimum over a struct led by ``order`` is a plain
-    aggregate, so Spark combines rows map-side before the shuffle: a key that
-    holds a third of all rows costs one row per map task, not one huge group.
+    result deterministic.  Every column is an aggregate of its own, so Spark reads and
+    parses only those that are used later, and combines rows map-side before the
+    shuffle: a key that holds a third of all rows costs one row per map task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in [order] + rest]).select(
-        *df.columns
-    )
+    out = df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest])
+    return out.select(*df.columns)
