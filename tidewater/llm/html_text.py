@@ -48,6 +48,12 @@ _BESIDE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar signup social "
     "sponsor sponsored subscribe".split())
+# Words that such names are combined with.  Inside an article a name counts only if it has no
+# other words: related-posts is beside the text, related-work is a section of it.
+_CONTAINERS = frozenset(
+    "area articles bar block box button buttons container form icons inner items left links list message outer posts right "
+    "section slot stories thread top widget widgets wrap wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Such names tell what is inside or next to an element, not what it is: has-sidebar, no-comments.
 _ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*")
 
@@ -56,11 +62,15 @@ MAIN, OPEN = 1, 0
 _TEXT, _MARKED, _OUT = 0, 1, 2
 
 
-def _named_beside(attributes: str) -> bool:
+def _named_beside(attributes: str, in_main: bool = False) -> bool:
     if "=" not in attributes:
         return False
-    names = " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))).lower()
-    return not _BESIDE.isdisjoint(re.split(r"[^a-z]+", _ABOUT_OTHERS.sub("", names)))
+    names = _ABOUT_OTHERS.sub("", " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))).lower())
+    for name in names.split() if in_main else [names]:
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words & _BESIDE and not (in_main and words - _BESIDE - _CONTAINERS):
+            return True
+    return False
 
 
 def _beside(tag: str, attributes: str, outer: int, in_main: bool) -> int:
@@ -75,7 +85,9 @@ def _beside(tag: str, attributes: str, outer: int, in_main: bool) -> int:
         return _MARKED if outer and tag == "article" and _named_beside(attributes) else _TEXT
     if outer or tag in _NEVER_MAIN or (tag == "header" and not in_main):
         return _MARKED
-    return _MARKED if tag not in ("html", "body") and _named_beside(attributes) else _TEXT
+    if tag in ("html", "body") or in_main and tag in _HEADINGS:
+        return _TEXT
+    return _MARKED if _named_beside(attributes, in_main) else _TEXT
 
 
 def text_blocks(html: str) -> list[tuple[int, str]]:
@@ -85,7 +97,7 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
     stack: list[tuple[str, int, bool]] = [("", _TEXT, False)]  # tag, beside the text, in the main element
 
     def close() -> None:
-        text = " ".join(unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         parts.clear()
         if text:
             blocks.append((MAIN if stack[-1][2] else OPEN, text))
@@ -96,7 +108,7 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
             if stack[-1][0] == "head" and not whole.isspace():
                 stack.pop()
             if not stack[-1][1]:
-                parts.append(whole)
+                parts.append(unescape(whole))  # a reference never reaches over a tag
             continue
         tag = (token[3] or "").lower()
         if not tag:
