@@ -211,3 +211,21 @@ def test_second_load_of_catalog_tables_inserts_nothing(spark, scratch):
     assert all(c.row_count == 0 for c in again if c.table_name in TABLES)
     assert {r.table_name for r in spark.table(f"dwh_{tag}.etl_control").collect()} == {
         "dim_customer", "dim_product", "fact_order", "fact_payment", "fact_event"}
+
+
+@pytest.mark.parametrize("stop_at", ["dim_customer", "fact_order"])
+def test_stopped_catch_up_ends_as_one_run_per_day(spark, scratch, stop_at):
+    drops = day_drops(spark, SPEC)
+    expected = Warehouse(spark, f"{scratch}/days")
+    daily.apply_replay(expected, daily.replay(spark, drops))
+    wh = Warehouse(spark, f"{scratch}/wh", daily.stop_after(stop_at))
+    for _ in range(2):  # stopped twice at the same write
+        with pytest.raises(daily.StopRequested):
+            daily.catch_up(wh, drops, f"{scratch}/stg", D1)
+    wh.after_write = None
+    daily.catch_up(wh, drops, f"{scratch}/stg", D1)
+    log = sorted(map(tuple, wh.table("error_log").collect()))
+    assert snapshot(wh) == snapshot(expected) and log == sorted(map(tuple, expected.table("error_log").collect()))
+    assert {t: wh.mark(t) for t in daily.MARKED_TABLES} == {t: expected.mark(t) for t in daily.MARKED_TABLES}
+    daily.catch_up(wh, drops, f"{scratch}/stg", D1)
+    assert snapshot(wh) == snapshot(expected) and wh.table("error_log").count() == len(log)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.quality import LOG_SCHEMA
 from tidewater.plans import daily, etl, repair
-from tidewater.plans.warehouse import Warehouse
+from tidewater.plans.warehouse import KEYS, Warehouse
 from tidewater.sources.stores import FolderTables
 from tidewater.sources.tables import fresh_dir, read_drops
 
@@ -51,6 +54,23 @@ def repair_daily_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     return repair.repair(wh, days)
 
 
+def catch_up_load(spark: SparkSession, tables_dir: str, first_day: date = date(2024, 1, 1)) -> DataFrame:
+    """Load the days before an outage one by one, then all later ones in one run; the facts at the end."""
+    drops = read_drops(spark, tables_dir)
+    wh, staging_dir = Warehouse(spark, fresh_dir(spark, "caught-up-warehouse")), fresh_dir(spark, "staging")
+    before = daily.replay(spark, drops, last_day=first_day - timedelta(days=1))
+    daily.apply_replay(wh, before)
+    daily.stage_as_of(spark, before, staging_dir)
+    daily.catch_up(wh, drops, staging_dir, first_day)
+    facts = None
+    for table in ("fact_order", "fact_payment", "fact_event"):
+        rows = wh.table(table)
+        product = "product_id" if "product_id" in rows.columns else F.lit(None).cast("string").alias("product_id")
+        part = rows.select(F.lit(table).alias("table_name"), F.col(KEYS[table]).alias("record_id"), "customer_id", product, "date_id")
+        facts = part if facts is None else facts.unionByName(part)
+    return facts
+
+
 def append_daily_staging(spark: SparkSession, tables_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage every delivery day beside the earlier ones; rows staged per table and day."""
     return etl.append_staged_days(spark, read_drops(spark, tables_dir), staging_dir or fresh_dir(spark, "staged-days"))

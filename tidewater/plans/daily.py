@@ -47,6 +47,7 @@ from tidewater.plans.warehouse import (
     placeholder_product,
     product_rows,
 )
+from tidewater.sources.stores import FolderTables
 from tidewater.sources.tables import fresh_dir
 
 log = logging.getLogger(__name__)
@@ -348,7 +349,9 @@ def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
     """Write replayed rows into a warehouse, then the marks: data first, marks second.
 
     All rows of one replay land in one ``load_run`` partition named after its
-    day range, so a replay stopped and run again inserts only what is missing.
+    day range.  Applying the same replay again inserts and logs only what is missing.
+    A stopped one must not be computed anew from the half-loaded warehouse, where
+    later customers are known already; ``catch_up`` keeps the state it started from.
     Into an empty warehouse the placeholders are seeded first, as the first
     day's run seeds them.
     """
@@ -364,7 +367,7 @@ def apply_replay(wh: Warehouse, result: ReplayResult) -> None:
         wh.insert_if_absent(name, result.rows[name].drop(DAY), run_id)
     log = replay_error_log(spark, result)
     if log is not None:
-        wh.tables.append("error_log", log)
+        wh.tables.append("error_log", log.join(wh.table("error_log").select("id"), "id", "left_anti"))
     for table, mark in result.final_marks.items():
         if mark != wh.mark(table):
             wh.set_mark(table, mark)
@@ -381,6 +384,39 @@ def stage_as_of(spark: SparkSession, result: ReplayResult, staging_dir: str) ->
         etl.stage_tables(spark, {entity: day_rows}, staging_dir)
 
 
+def _saved_state(wh: Warehouse, staging_dir: str, saved: FolderTables) -> StartState:
+    """The state of the warehouse when this was first called with ``saved``."""
+    marks_schema = "table_name string, mark timestamp_ntz"
+    if not saved.exists("complete"):
+        now = StartState.from_warehouse(wh, staging_dir)
+        for name, keys in now.keys.items():
+            saved.replace(name, keys)
+        saved.replace("marks", wh.spark.createDataFrame(list(now.marks.items()), marks_schema))
+        if now.staged_orders is not None:
+            saved.replace("staged_orders", now.staged_orders)
+        saved.replace("complete", wh.spark.range(1))
+    keys = {name: saved.read(name, f"{key} {'date' if name == 'dim_date' else 'string'}") for name, key in KEYS.items()}
+    staged = saved.read("staged_orders", cleaning.CLEAN_SCHEMAS["orders"]) if saved.exists("staged_orders") else None
+    return StartState({r[0]: r[1] for r in saved.read("marks", marks_schema).collect()}, keys, staged)
+
+
+def catch_up(wh: Warehouse, drops: dict[str, DataFrame], staging_dir: str, first_day: date) -> None:
+    """Load all delivery days from ``first_day`` on in one run, as a run on each day would have.
+
+    The keys and marks that the warehouse holds at the start are kept beside it, so the run
+    may stop after any write and be started again.  Once it has finished, another call for
+    the same day changes nothing.
+    """
+    saved = FolderTables(wh.spark, f"{wh.tables.root}/catch_up_{first_day}")
+    if saved.exists("finished"):
+        return
+    wh.ensure_tables()
+    missed = replay(wh.spark, drops, start=_saved_state(wh, staging_dir, saved), first_day=first_day)
+    apply_replay(wh, missed)
+    stage_as_of(wh.spark, missed, staging_dir)
+    saved.replace("finished", wh.spark.range(1))
+
+
 def run_day(spark: SparkSession, drops: dict[str, DataFrame], day: date, staging_dir: str, warehouse_dir: str,
             after_write=None) -> list[etl.TableCount]:
     """The load job over one delivery day's rows (a day without rows is skipped)."""
