@@ -33,7 +33,7 @@ _SLICES = 8  # words that agree in so many slices are compared whole
 PORTION = 4 << 20
 _USES = "lang string, source string, term string, n long, docs long"
 # Shares of all sources and terms that one task compares at once.
-_SHARES_TOGETHER = 1 << 18
+_SHARES_TOGETHER = 1 << 14
 
 
 def term_pointers(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
