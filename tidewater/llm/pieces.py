@@ -201,7 +201,7 @@ def _with_bytes(tokens: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabul
 class PieceSampler:
     """Cuts texts into sampled pieces; keeps the lattices of words met before."""
 
-    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 60_000):
+    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 100_000):
         self.vocabulary, self.max_words = vocabulary, max_words
         self.known: dict[str, int] = {}
         self.blocks: list[tuple[int, Lattices]] = []
