@@ -11,6 +11,10 @@ Similarity Join" (2017):
   to the lead are in its group, so nothing between them is left to find.  For the rest
   the lead's answers bound theirs, as Jaccard distance obeys the triangle inequality:
   only pairs whose distances to the lead differ by no more than the limit are compared.
+* A lead with very many members would leave a number of such pairs that grows with the
+  square of theirs.  Their sets are compared within tasks instead, in blocks of bounded
+  size: the overlaps of a set follow from those of the similar set before it, by the few
+  n-grams that differ.  Only links between sets not yet joined leave the task.
 
 Texts travel only for pairs that need them.  A sketch of each set, counts of its n-grams
 by hash, bounds how many n-grams two sets can share.  It rules out most unlike pairs and
@@ -37,6 +41,11 @@ from tidewater.sources.tables import fresh_dir
 
 ORDER_BITS = 20
 MEMBERS_TOGETHER = 2000
+# A lead with more members than this has them compared in blocks, of about so many n-grams.
+LISTED_MEMBERS = 100
+BLOCK_GRAMS = 1 << 18
+# Bytes of text whose words are hashed at once.
+TEXT_BYTES = 1 << 20
 SKETCH = 512
 # Ids to compare are announced to the scan by hash, at most so many values.
 MARKS = 1 << 20
@@ -70,7 +79,7 @@ def gram_ranks(docs: DataFrame, n: int) -> np.ndarray:
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for group in text_groups(batch["text"]):
+        for group in text_groups(batch["text"], TEXT_BYTES):
             grams = np.concatenate(list(gram_sets(group, n)))
             yield np.bincount((grams >> np.uint64(64 - ORDER_BITS)).view(np.int64), minlength=1 << ORDER_BITS)
 
@@ -91,7 +100,7 @@ def lead_pairs(docs: DataFrame, ranks: np.ndarray, n: int, similarity: float) ->
         copies: dict[tuple[int, int, int], int] = {}
         for batch in batches:
             ids, done = batch["doc"].to_numpy(), 0
-            for group in text_groups(batch["text"]):
+            for group in text_groups(batch["text"], TEXT_BYTES):
                 parts = []
                 for k, grams in enumerate(gram_sets(group, n)):
                     if not len(grams):
@@ -153,7 +162,7 @@ def set_profiles(docs: DataFrame, n: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sketches = [], []
-            for group in text_groups(batch["text"]):
+            for group in text_groups(batch["text"], TEXT_BYTES):
                 for grams in gram_sets(group, n):
                     counts = np.bincount((grams % np.uint64(SKETCH)).view(np.int64), minlength=SKETCH)
                     whole = np.array([grams.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(grams))], np.uint64)
@@ -192,6 +201,13 @@ def bound_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return both.select("a", "b", "size", "equal", closest.alias("closest")).distinct()
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the given ids (column ``doc``) and of a few others, without a shuffle."""
+    mark = F.pmod(F.xxhash64("doc"), F.lit(MARKS)).cast("int")
+    marks = ids.select(mark.alias("mark")).distinct()
+    return docs.withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").select("doc", "text")
+
+
 def compare_pairs(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """The exact overlap of each pair: (a, b, shared, size_a, size_b).
 
@@ -204,9 +220,7 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     leads = portions.select("a", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion"),
                             F.col("a").alias("doc"))
     wanted = leads.unionByName(members)
-    mark = F.pmod(F.xxhash64("doc"), F.lit(MARKS)).cast("int")
-    marks = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(mark.alias("mark")).distinct()
-    texts = docs.withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").select("doc", "text")
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
     rows = wanted.join(texts, "doc").withColumn("second", (F.col("doc") != F.col("a")).cast("int"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +228,7 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             a, portion, doc = (batch[c].to_pylist() for c in ("a", "portion", "doc"))
             out, k = [], 0
-            for group in text_groups(batch["text"]):
+            for group in text_groups(batch["text"], TEXT_BYTES):
                 for grams in gram_sets(group, n):
                     if a[k] == doc[k]:
                         if lead != (a[k], portion[k]):
@@ -252,11 +266,101 @@ def pair_distances(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: in
         F.when(F.col("equal"), 0.0).otherwise(1.0).alias("farthest")).unionByName(exact)
 
 
+class SetBlock:
+    """Sets in memory that others are compared with, one after the other.
+
+    ``group`` tells which sets are joined already; 0 is the group of the lead.
+    """
+
+    def __init__(self, docs: list[int], sets: list[np.ndarray]):
+        self.docs, self.sizes = np.array(docs, np.int64), np.array([len(s) for s in sets], np.int64)
+        grams = np.concatenate([np.empty(0, np.uint64), *sets])
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner = grams[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.group = np.arange(1, len(sets) + 1)
+        self.last, self.shared = np.empty(0, np.uint64), np.zeros(len(sets), np.int64)
+
+    def _holders(self, grams: np.ndarray) -> np.ndarray:
+        """How many of the n-grams each set holds."""
+        start = np.searchsorted(self.grams, grams)
+        count = np.searchsorted(self.grams, grams, "right") - start
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(self.owner[at], minlength=len(self.docs))
+
+    def overlaps(self, grams: np.ndarray) -> np.ndarray:
+        """The n-grams shared with each set, from the last answer where that is less work."""
+        gone = np.setdiff1d(self.last, grams, assume_unique=True)
+        new = np.setdiff1d(grams, self.last, assume_unique=True)
+        if len(gone) + len(new) < len(grams):
+            self.shared = self.shared + self._holders(new) - self._holders(gone)
+        else:
+            self.shared = self._holders(grams)
+        self.last = grams
+        return self.shared
+
+    def links(self, doc: int, near: bool, grams: np.ndarray, percent: int) -> np.ndarray:
+        """One similar set of each group that ``doc`` isn't joined to yet; joins them."""
+        shared = self.overlaps(grams)
+        similar = np.flatnonzero((shared * 100 >= percent * (self.sizes + len(grams) - shared)) & (self.docs != doc))
+        groups, first = np.unique(self.group[similar], return_index=True)
+        own = np.append(self.group[self.docs == doc], [0] if near else []).astype(np.int64)
+        joined = np.concatenate([groups, own])
+        if len(joined):
+            self.group[np.isin(self.group, joined)] = joined.min()
+        return self.docs[similar[first[~np.isin(groups, own)]]]
+
+
+def block_links(docs: DataFrame, told: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Links (a, b) among the members of each lead in ``told``, found in blocks.
+
+    A task holds a block of sets apart from the lead and compares a portion of all members
+    with it.  Members equal to the lead have its answers and are left out.
+    """
+    members = told.where(F.col("farthest") > 0).groupBy("a", F.col("b").alias("doc")).agg(
+        F.max("near").alias("near"), F.max(~F.col("near")).alias("apart"), F.max("size").alias("size"))
+    grams = members.groupBy("a").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("size"))) / BLOCK_GRAMS).cast("int").alias("blocks"),
+        F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("portions")).where("blocks > 0")
+    members = members.join(grams, "a").checkpoint()
+    block, portion = (F.pmod(F.xxhash64("doc", F.lit(k)), c).cast("int") for k, c in enumerate(["blocks", "portions"]))
+    every = [F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("blocks", "portions")]
+    held = members.where("apart").select("a", block.alias("block"), every[1].alias("portion"), F.lit(0).alias("second"), "near", "doc")
+    passing = members.select("a", every[0].alias("block"), portion.alias("portion"), F.lit(1).alias("second"), "near", "doc")
+    rows = held.unionByName(passing).join(texts_of(docs, members), "doc")
+    percent = round(100 * similarity)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, ids, sets, block = None, [], [], None
+        for batch in batches:
+            keys = list(zip(*(batch[c].to_pylist() for c in ("a", "block", "portion")), strict=True))
+            second, near, doc = (batch[c].to_pylist() for c in ("second", "near", "doc"))
+            out, k = [], -1
+            for group in text_groups(batch["text"], TEXT_BYTES):
+                for grams in gram_sets(group, n):
+                    k += 1
+                    if keys[k] != task:
+                        task, ids, sets, block = keys[k], [], [], None
+                    if not len(grams):
+                        continue
+                    if not second[k]:
+                        ids.append(doc[k])
+                        sets.append(grams)
+                        continue
+                    block = block or SetBlock(ids, sets)
+                    out.extend((doc[k], int(other)) for other in block.links(doc[k], near[k], grams, percent))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[c] for pair in out], pa.int64()) for c in (0, 1)], ["a", "b"])
+
+    return rows.repartition("a", "block", "portion").sortWithinPartitions(
+        "a", "block", "portion", "second", "doc").mapInArrow(compare, "a long, b long")
+
+
 def similar_links(docs: DataFrame, profiles: DataFrame, n: int, similarity: float) -> DataFrame:
     """Links (a, b) that join every pair of similar documents, directly or through others."""
     told = pair_distances(docs, profiles, lead_pairs(docs, gram_ranks(docs, n), n, similarity), n, similarity).checkpoint()
+    many = told.groupBy("a").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > LISTED_MEMBERS).select("a")
+    few = told.join(many, "a", "left_anti")
     limit = 1 - similarity + 1e-9
-    apart, every = told.where(~F.col("near")).alias("x"), told.alias("y")
+    apart, every = few.where(~F.col("near")).alias("x"), few.alias("y")
     open_pairs = apart.join(every, "a").where(
         (F.col("x.b") != F.col("y.b")) & (F.col("y.near") | (F.col("x.b") < F.col("y.b")))
         & (F.col("x.closest") - F.col("y.farthest") <= limit) & (F.col("y.closest") - F.col("x.farthest") <= limit)
@@ -265,7 +369,8 @@ def similar_links(docs: DataFrame, profiles: DataFrame, n: int, similarity: floa
     # A pair with a lead has been compared already.
     fresh = open_pairs.join(told.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     return told.where("near").select("a", "b").unionByName(
-        pair_distances(docs, profiles, fresh, n, similarity).where("near").select("a", "b"))
+        pair_distances(docs, profiles, fresh, n, similarity).where("near").select("a", "b")).unionByName(
+        block_links(docs, told.join(many, "a", "left_semi"), n, similarity))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5,
