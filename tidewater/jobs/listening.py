@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.plans import behaviour
 from tidewater.plans import listening_reports as lr
 from tidewater.sources.tables import read_table
 
@@ -47,3 +48,11 @@ def monthly_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs, tags = _t(spark, tables_dir, "listening_logs", "song_genres")
     return lr.genre_by_region(logs, tags)
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.listener_retention(*_t(spark, tables_dir, "listening_logs"))
+
+
+def next_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.next_songs(*_t(spark, tables_dir, "listening_logs"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import UNICODE_SPACES
 from tidewater.operators import cleaning, history, quality
-from tidewater.plans import sales_reports, warehouse
+from tidewater.plans import behaviour, sales_reports, warehouse
 from tidewater.sources.tables import read_drop, read_drops
 
 
@@ -64,6 +64,11 @@ def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         warehouse.order_rows(orders, None, None), warehouse.payment_rows(payments, None, None))
 
 
+def order_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the site events that led to it."""
+    return behaviour.order_journeys(*(_clean(spark, tables_dir, e) for e in ("orders", "events")))
+
+
 # Quality checks -------------------------------------------------------------
 
 def dq_duplicate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,6 +427,17 @@ WHERE dc.customer_id <> 'UNKNOWN' AND NOT EXISTS (SELECT 1 FROM f WHERE f.custom
 ORDER BY dc.customer_id
 """
 
+ORDER_JOURNEYS_SQL = f"""
+WITH co AS ({CLEAN_ORDERS_SQL}), ce AS ({CLEAN_EVENTS_SQL}),
+times AS (SELECT customer_id, order_timestamp AS t, min(order_id) AS order_id FROM co GROUP BY 1, 2),
+led AS (SELECT times.order_id, ce.product_id, ce.event_timestamp AS t
+        FROM ce ASOF JOIN times ON ce.customer_id = times.customer_id AND ce.event_timestamp <= times.t)
+SELECT co.order_id, co.customer_id, co.order_timestamp, count(led.order_id) AS events,
+       count(*) FILTER (led.product_id = co.product_id) AS product_events, min(led.t) AS first_event
+FROM co LEFT JOIN led ON led.order_id = co.order_id
+GROUP BY 1, 2, 3
+"""
+
 LOAD_DIM_DATE_SQL = f"""
 WITH co AS ({CLEAN_ORDERS_SQL}), cp AS ({CLEAN_PAYMENTS_SQL}), ce AS ({CLEAN_EVENTS_SQL}),
 d AS (SELECT CAST(order_timestamp AS DATE) AS date_id FROM co UNION SELECT CAST(payment_timestamp AS DATE) FROM cp
