@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tidewater.functions.text import standardize_name
 from tidewater.sources import xlsx
+from tidewater.sources.tables import shared_dir
 
 
 # Workers decode workbooks with this module, shipped by value.
@@ -33,10 +34,11 @@ def _null_if_token(c: str, tokens=NULL_TOKENS) -> Column:
     return F.when((col == "") | col.isin(*tokens), F.lit(None).cast("string")).otherwise(col).alias(c)
 
 
-def with_positions(df: DataFrame, running: bool = False) -> DataFrame:
+def with_positions(df: DataFrame, running: bool = False, counted: Column | None = None) -> DataFrame:
     """Add ``file`` and ``row_pos`` (1-based record position within its file).
 
     With ``running`` the positions go on from file to file, in the order of their paths.
+    Rows where ``counted`` is false take no place in later files.
 
     Rows of one file split arrive in file order inside one task, and
     ``monotonically_increasing_id`` numbers them in that order.  Per split, the
@@ -50,7 +52,8 @@ def with_positions(df: DataFrame, running: bool = False) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    splits = tagged.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = tagged.groupBy("_file", "_block").agg(
+        F.min("_mid").alias("_first"), F.count_if(F.lit(True) if counted is None else counted).alias("_n"))
     by_split = Window.orderBy("_file", "_block") if running else Window.partitionBy("_file").orderBy("_block")
     earlier = by_split.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
@@ -101,10 +104,10 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str], runn
         .option("primitivesAsString", True)
         .json(path)
     )
-    positioned = with_positions(raw, running)
     # A malformed document leaves every field null.  Testing a field too makes
     # the scan read it, which Spark requires besides the corrupt-record column.
     broken = F.col("_corrupt_record").isNotNull() & F.col(f"`{columns[0]}`").isNull()
+    positioned = with_positions(raw, running, counted=~broken)
     bad = positioned.where(broken).select("file").distinct()
     good = positioned.join(bad, "file", "left_anti").drop("_corrupt_record")
     return good, bad
@@ -130,13 +133,26 @@ def read_xml_rows(spark: SparkSession, path: str, row_tag: str, columns: list[st
                              *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in columns])
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str, columns: list[str]) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, sheet: str, columns: list[str], running: bool = False) -> DataFrame:
     """One row per data row of the named sheet of every workbook under ``path``.
 
     Workbooks are decoded on the executors, one task per batch of files.  The
     header row names the columns (standardised); cells are returned as stored
     text, empty cells as null.  ``file`` is the workbook's name.
+
+    With ``running``, ``file`` is the whole path, positions go on from workbook to
+    workbook, and one that can't be read is left out.  The decoded rows are then kept in
+    the shared folder, so no workbook is decoded twice.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select(
+        F.col("_metadata.file_path").alias("path") if running else "path", "content")
     out_schema = "file string, row_pos bigint, " + ", ".join(f"`{c}` string" for c in columns)
-    return files.mapInPandas(xlsx.sheet_rows_fn(sheet, columns), out_schema)
+    rows = files.mapInPandas(xlsx.sheet_rows_fn(sheet, columns, running), out_schema)
+    if not running:
+        return rows
+    shared_dir(spark)
+    rows = rows.checkpoint()
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    books = rows.groupBy("file").agg(F.count(F.lit(1)).alias("_n")).select(
+        "file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(books, "file").select("file", (F.col("_before") + F.col("row_pos")).alias("row_pos"), *columns)

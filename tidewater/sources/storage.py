@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards matches anything."""
+    fs, p = _fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files without a byte that match a path with wildcards; Spark's own scans never list them."""
+    fs, p = _fs_path(spark, pattern)
+    return [f.getPath().toUri().toString() for f in fs.globStatus(p) or [] if f.getLen() == 0 and f.isFile()]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created earlier in the same run."""
     fs, p = _fs_path(spark, path)

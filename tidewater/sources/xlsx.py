@@ -96,8 +96,12 @@ def sheet_rows(content: bytes, sheet: str) -> tuple[list[str], list[tuple[int, l
     return header, rows
 
 
-def sheet_rows_fn(sheet: str, columns: list[str]):
-    """A ``mapInPandas`` function from (path, content) batches to sheet rows."""
+def sheet_rows_fn(sheet: str, columns: list[str], many: bool = False):
+    """A ``mapInPandas`` function from (path, content) batches to sheet rows.
+
+    With ``many`` workbooks in a delivery, rows carry the whole path and are numbered without gaps, and
+    an unreadable workbook gives none.
+    """
 
     def standardize(name: str) -> str:
         return name.lower().strip().replace(" ", "_")
@@ -106,9 +110,16 @@ def sheet_rows_fn(sheet: str, columns: list[str]):
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
-                header, rows = sheet_rows(bytes(content), sheet)
+                try:
+                    header, rows = sheet_rows(bytes(content), sheet)
+                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError):
+                    if not many:
+                        raise
+                    continue
+                if many:
+                    rows = [(k, cells) for k, (_, cells) in enumerate(rows, start=1)]
                 index = {standardize(h): k for k, h in enumerate(header)}
-                name = posixpath.basename(path)
+                name = path if many else posixpath.basename(path)
                 for pos, cells in rows:
                     rec = {"file": name, "row_pos": pos}
                     for c in columns:
