@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import fresh_dir
+
 PART = 256
 
 
@@ -48,10 +50,9 @@ def _ordered_turns(log: DataFrame, conv: str, turn: str, role: str, text: str) -
 
 
 def _rendered(role: Column, text: Column) -> Column:
-    # A text must not be able to open or close a turn.
-    safe = F.replace(text, F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit("<|start|>"), F.replace(role, F.lit("<|"), F.lit("< |")), F.lit("\n"), safe,
-                    F.lit("<|end|>\n"))
+    # Neither may open or close a turn: markers never go on with a second bar.
+    role, text = (F.replace(c, F.lit("<|"), F.lit("<||")) for c in (role, text))
+    return F.concat(F.lit("<|start|>"), role, F.lit("\n"), text, F.lit("<|end|>\n"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -80,8 +81,14 @@ def format_conversations(log: DataFrame, conv: str = "conv_id", turn: str = "tur
     whole.  Turns are ordered by number, then role and text; turns without a number come
     last.  Exact repeats of a turn count once, a null role reads "unknown", a null text is
     empty, rows without a conversation id are left out, and other columns are ignored.
+
+    ``<|`` inside a role or text is written ``<||``, so only markers read ``<|start|>`` or
+    ``<|end|>``; replacing it back gives the original.
     """
-    turns = _ordered_turns(log, conv, turn, role, text)
+    # Stored once: finding the maximal conversations reads the hashes alone.
+    place = fresh_dir(log.sparkSession, "turns")
+    _ordered_turns(log, conv, turn, role, text).write.parquet(place)
+    turns = log.sparkSession.read.parquet(place)
     kept = turns.join(maximal_conversations(turns), "conv")
     return kept.groupBy("conv", "part").agg(
         F.first("n_turns").cast("long").alias("n_turns"),
