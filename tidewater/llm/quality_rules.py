@@ -115,16 +115,25 @@ def order_rules(docs: DataFrame, text: str, measures: str, rules: tuple[QualityR
                 sample_rows: int = 500) -> tuple[QualityRule, ...]:
     """The rules by rejections per second, measured on up to ``sample_rows`` rows.
 
-    The sample only sets the order in which rules run.
+    The sample only sets the order in which rules run.  A rule's second run counts, less the
+    time of a job that tests nothing, so compilation and start-up don't decide.
     """
     shared_dir(docs.sparkSession)
-    sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(measures).alias("m")).limit(
+    # One task reads the first files until it has enough rows; a plain limit would read some of every file.
+    sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(measures).alias("m")).coalesce(1).limit(
         sample_rows).checkpoint()
+
+    def timed(fails: Column) -> tuple[int, float]:
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = sample.where(fails).count()
+        return rejected, time.perf_counter() - began
+
+    _, idle = timed(F.length("t") < 0)
     value = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.where(rule.fails(F.col("t"), F.col("m"))).count()
-        value[rule.name] = (rejected + 1) / (time.perf_counter() - began)
+        rejected, seconds = timed(rule.fails(F.col("t"), F.col("m")))
+        value[rule.name] = (rejected + 1) / max(seconds - idle, 1e-3)
     return tuple(sorted(rules, key=lambda rule: -value[rule.name]))
 
 
