@@ -55,6 +55,9 @@ def test_json_documents_and_a_broken_file(spark, scratch):
     assert [r["order_id"] for r in got] == [" 1 ", ""]
     assert got[0]["customer_id"] is None and got[0]["quantity"] == "two" and got[1]["unit_price"] is None
     assert [os.path.basename(r.file) for r in bad.collect()] == ["b.json"]
+    # Once for the records and once for their positions.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
 
 
 def test_xml_events_at_any_depth(spark, scratch):

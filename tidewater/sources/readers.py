@@ -38,7 +38,8 @@ def with_positions(df: DataFrame, running: bool = False, counted: Column | None
     """Add ``file`` and ``row_pos`` (1-based record position within its file).
 
     With ``running`` the positions go on from file to file, in the order of their paths.
-    Rows where ``counted`` is false take no place in later files.
+    Rows where ``counted`` is false take no place in later files, and the column ``_counted``
+    then tells whether all rows of a file split are.
 
     Rows of one file split arrive in file order inside one task, and
     ``monotonically_increasing_id`` numbers them in that order.  Per split, the
@@ -53,13 +54,15 @@ def with_positions(df: DataFrame, running: bool = False, counted: Column | None
         F.monotonically_increasing_id().alias("_mid"),
     )
     splits = tagged.groupBy("_file", "_block").agg(
-        F.min("_mid").alias("_first"), F.count_if(F.lit(True) if counted is None else counted).alias("_n"))
+        F.min("_mid").alias("_first"), F.count_if(F.lit(True) if counted is None else counted).alias("_n"),
+        *[] if counted is None else [F.bool_and(counted).alias("_counted")])
     by_split = Window.orderBy("_file", "_block") if running else Window.partitionBy("_file").orderBy("_block")
     earlier = by_split.rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    counted_column = ["_counted"] * (counted is not None)
+    splits = splits.select("_file", "_block", "_first", *counted_column, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     out = tagged.join(splits, ["_file", "_block"])
     pos = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    return out.select(F.col("_file").alias("file"), pos.alias("row_pos"), *[F.col(f"`{c}`") for c in df.columns])
+    return out.select(F.col("_file").alias("file"), pos.alias("row_pos"), *counted_column, *[F.col(f"`{c}`") for c in df.columns])
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True,
@@ -108,8 +111,9 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str], runn
     # the scan read it, which Spark requires besides the corrupt-record column.
     broken = F.col("_corrupt_record").isNotNull() & F.col(f"`{columns[0]}`").isNull()
     positioned = with_positions(raw, running, counted=~broken)
-    bad = positioned.where(broken).select("file").distinct()
-    good = positioned.join(bad, "file", "left_anti").drop("_corrupt_record")
+    # Such a document is a single split, so no second look at the files is needed.
+    bad = positioned.where(~F.col("_counted")).select("file").distinct()
+    good = positioned.where("_counted").drop("_corrupt_record", "_counted")
     return good, bad
 
 
