@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 import brute
 from conftest import data_dir
 from tidewater.operators import cleaning, quality
+from tidewater.operators.dedup import first_per_key
 from tidewater.sources.tables import DROP_COLUMNS, read_drop
 
 
@@ -161,3 +162,12 @@ def test_cleaning_does_not_depend_on_partitioning(spark, rows, parts):
     expected = brute.clean_orders([r.asDict() for r in drop(spark, "orders", fields).collect()])
     got = [r.asDict() for r in cleaning.clean_orders(df).collect()]
     assert sorted(got, key=lambda r: r["order_id"]) == sorted(expected, key=lambda r: r["order_id"])
+
+
+def test_whole_rows_are_the_first_of_their_keys(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 2, 9), ("a", "later", 1, 10), (None, "x", 3, 5), (None, "y", 4, 4), ("b", "z", None, 1)],
+        "k string, v string, n int, line_no bigint")
+    whole = first_per_key(rows, "k", whole=True)
+    assert whole.schema.names == rows.schema.names
+    assert set(map(tuple, whole.collect())) == {("a", None, 2, 9), (None, "y", 4, 4), ("b", "z", None, 1)}

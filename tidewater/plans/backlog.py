@@ -92,5 +92,5 @@ def load_backlog(spark: SparkSession, folder: str, staging: str | Tables) -> Bac
         log.warning("%s files of %s skipped: %s", row["count"], row["entity"], row["reason"])
 
     drops = {entity: as_drop(rows.drop("delivery")) for entity, rows in landed.items()}
-    etl.stage_tables(spark, cleaning.clean_all(drops), staging)
+    etl.stage_tables(spark, cleaning.clean_all(drops, whole=True), staging)
     return Backlog(records, skipped)

@@ -75,7 +75,7 @@ def append_staged_days(spark: SparkSession, drops: dict[str, DataFrame], staging
     tables, counts = tables_at(spark, staging), None
     for entity, raw in drops.items():
         name = f"stg_{entity}"
-        cleaned = cleaning.CLEANERS[entity](raw, per=(DAY,))
+        cleaned = cleaning.CLEANERS[entity](raw, per=(DAY,), whole=True)
         tables.replace_parts(name, cleaned.hint("rebalance", DAY), DAY)
         days = raw.select(DAY).distinct()
         part = tables.read(name, f"{cleaning.CLEAN_SCHEMAS[entity]}, {DAY} date").join(days, DAY, "left_semi").groupBy(
@@ -134,7 +134,7 @@ def run_etl(
     present = {e: df for e, df in sources.items() if df is not None and not df.isEmpty()}
     if not present:
         raise NoSourceLoaded("no source could be read; nothing was staged")
-    staged_counts = stage_tables(spark, cleaning.clean_all(present), staging, after_write)
+    staged_counts = stage_tables(spark, cleaning.clean_all(present, whole=True), staging, after_write)
     staged = read_staged(spark, staging)
     wh = Warehouse(spark, warehouse, after_write)
     wh.ensure_tables()
