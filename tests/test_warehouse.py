@@ -187,6 +187,17 @@ def test_repair_adds_late_rows_and_relinks_placeholders(spark, scratch, monkeypa
     assert snapshot(wh) == repaired
 
 
+def test_kept_origins_are_found_once(spark):
+    """Loads and repairs read the stored rows behind the facts instead of searching all days again."""
+    drops = day_drops(spark, SPEC)
+    kept, plain = daily.replay(spark, drops, keep_origins=True), daily.replay(spark, drops)
+    for table in ("fact_order", "fact_payment", "fact_event"):
+        assert "Aggregate" not in kept.origins[table]._jdf.queryExecution().optimizedPlan().toString()
+        for k, p in ((kept.rows, plain.rows), (kept.origins, plain.origins)):
+            assert sorted(map(tuple, k[table].collect()), key=str) == sorted(map(tuple, p[table].collect()), key=str)
+    assert {r.order_id for r in kept.origins["fact_order"].where("late").collect()} == {"o3"}
+
+
 def test_catalog_tables_hold_what_folders_hold(spark, sf0001, scratch):
     counts = {c.table_name: c.row_count for c in etl.run_etl(
         spark, {e: read_drop(spark, sf0001, e) for e in cleaning.ENTITY_NAMES}, f"{scratch}/stg", f"{scratch}/wh", datetime(2026, 1, 1))}

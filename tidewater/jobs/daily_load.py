@@ -49,7 +49,7 @@ def resume_after_failure(spark: SparkSession, tables_dir: str, fail_after: str =
 def repair_daily_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load every delivery day, then add the late rows and relink the placeholders; the facts changed."""
     wh = Warehouse(spark, warehouse_dir or fresh_dir(spark, "repaired-warehouse"))
-    days = daily.replay(spark, read_drops(spark, tables_dir))
+    days = daily.replay(spark, read_drops(spark, tables_dir), keep_origins=True)
     daily.apply_replay(wh, days)
     return repair.repair(wh, days)
 

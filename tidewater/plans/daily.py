@@ -72,9 +72,12 @@ def delivery_days(drops: dict[str, DataFrame]) -> list[date]:
     return sorted(r[0] for r in days.distinct().collect())
 
 
-def daily_clean(drops: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every entity cleaned per delivery day, as each day's run stages it."""
-    return {e: cleaning.CLEANERS[e](df, per=(DAY,)) for e, df in drops.items()}
+def daily_clean(drops: dict[str, DataFrame], whole: bool = False) -> dict[str, DataFrame]:
+    """Every entity cleaned per delivery day, as each day's run stages it.
+
+    ``whole`` suits callers that use every column (see ``first_per_key``).
+    """
+    return {e: cleaning.CLEANERS[e](df, per=(DAY,), whole=whole) for e, df in drops.items()}
 
 
 @dataclass
@@ -87,11 +90,12 @@ class StartState:
 
     @staticmethod
     def empty(spark: SparkSession) -> StartState:
-        keys = {name: spark.createDataFrame([], f"{key} {'date' if name == 'dim_date' else 'string'}")
+        keys = {name: spark.range(0).select(F.lit(None).cast("date" if name == "dim_date" else "string").alias(key))
                 for name, key in KEYS.items()}
-        # The first run seeds the placeholders before any dimension row.
-        keys["dim_customer"] = spark.createDataFrame([(UNKNOWN,)], "customer_id string")
-        keys["dim_product"] = spark.createDataFrame([(UNKNOWN,)], "product_id string")
+        # The first run seeds the placeholders before any dimension row.  Spark knows the size
+        # of a range, unlike that of local rows, so it can broadcast small dimensions.
+        keys["dim_customer"] = spark.range(1).select(F.lit(UNKNOWN).alias("customer_id"))
+        keys["dim_product"] = spark.range(1).select(F.lit(UNKNOWN).alias("product_id"))
         return StartState({t: INITIAL_MARK for t in MARKED_TABLES}, keys, None)
 
     @staticmethod
@@ -110,8 +114,8 @@ class ReplayResult:
     day_marks: dict[str, list[tuple[date, datetime, datetime]]]
     final_marks: dict[str, datetime]
     daily: dict[str, DataFrame] = field(default_factory=dict)
-    # The cleaned rows, with the day, that the facts were loaded from.
-    loaded: dict[str, DataFrame] = field(default_factory=dict)
+    # One cleaned row, with its day, for each id of a fact: the loaded one, else that of its first day.
+    origins: dict[str, DataFrame] = field(default_factory=dict)
     # Every delivery day with raw rows, cleaned to nothing or not: each one runs.
     run_days: list[date] = field(default_factory=list)
 
@@ -152,6 +156,29 @@ def replay_marked(spark: SparkSession, rows: DataFrame, key: str, ts: str, start
         blocked = {d for d in found if d <= first_wrong}
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written once for all later uses."""
+    spark = rows.sparkSession
+    path = fresh_dir(spark, label)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def fact_origins(rows: DataFrame, key: str, ts: str, marks: list, present: DataFrame) -> DataFrame:
+    """The row of every key that a replayed load inserts, or its first day's row, marked ``late``.
+
+    ``rows`` and ``marks`` are those of ``replay_marked``.  Rows after their day's mark go
+    before all others, so one aggregate finds both kinds.
+    """
+    mark_df = rows.sparkSession.createDataFrame([(d, b) for d, b, _ in marks], f"{DAY} date, _mark timestamp_ntz")
+    known = present.select(key).distinct().withColumn("_known", F.lit(True))
+    late = F.col("_known").isNotNull() | ~F.coalesce(F.col(ts) > F.col("_mark"), F.lit(False))
+    judged = rows.join(F.broadcast(mark_df), DAY).join(known, key, "left").withColumn("late", late)
+    rest = [c for c in rows.columns if c not in (key, DAY)]
+    first = judged.groupBy(key).agg(F.min(F.struct("late", DAY, *rest)).alias("_first"))
+    return first.select(key, "_first.*").select(*rows.columns, "late")
+
+
 def _known_since(present: DataFrame, key: str, inserted: DataFrame | None) -> DataFrame:
     """Each dimension key with the day from which loads can resolve it."""
     known = present.select(key, F.lit(BEFORE_ALL).alias("_since"))
@@ -181,8 +208,12 @@ def _staging_day_map(spark: SparkSession, source_days: list[date], target_days:
 
 
 def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState | None = None,
-           first_day: date | None = None, last_day: date | None = None) -> ReplayResult:
-    """The rows and marks of one load run per delivery day, days in ascending order."""
+           first_day: date | None = None, last_day: date | None = None, keep_origins: bool = False) -> ReplayResult:
+    """The rows and marks of one load run per delivery day, days in ascending order.
+
+    With ``keep_origins`` the cleaned row behind each fact is stored, so that a load and a
+    repair of all days don't look for it again.
+    """
     start = start or StartState.empty(spark)
     ranged = {}
     for e, df in drops.items():
@@ -193,12 +224,20 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
         ranged[e] = df
     # Each day's cleaned rows are read by several passes, so they are stored once.
     daily = {}
-    for e, df in daily_clean(ranged).items():
-        path = fresh_dir(spark, f"daily-{e}")
-        df.write.parquet(path)
-        daily[e] = spark.read.schema(df.schema).parquet(path)
+    for e, df in daily_clean(ranged, whole=True).items():
+        daily[e] = _stored(df, f"daily-{e}")
     rows: dict[str, DataFrame] = {}
-    day_marks, final_marks = {}, {}
+    day_marks, final_marks, behind = {}, {}, {}
+
+    def inserted_facts(table: str) -> DataFrame:
+        entity, key, ts = MARKED_TABLES[table]
+        inserted, day_marks[table] = replay_marked(
+            spark, daily[entity], key, ts, start.marks[table], start.keys[table])
+        behind[table] = fact_origins(daily[entity], key, ts, day_marks[table], start.keys[table])
+        if not keep_origins:
+            return inserted
+        behind[table] = _stored(behind[table], f"origins-{table}")
+        return behind[table].where("NOT late").drop("late")
 
     cust, marks = replay_marked(spark, daily["customers"], "customer_id", "created_at",
                                 start.marks["dim_customer"], start.keys["dim_customer"])
@@ -223,9 +262,7 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
     rows["dim_date"] = date_rows((first_seen.select(F.col("date_id").cast("timestamp_ntz").alias("_t")), "_t")).join(
         first_seen, "date_id")
 
-    orders, marks = replay_marked(spark, daily["orders"], "order_id", "order_timestamp",
-                                  start.marks["fact_order"], start.keys["fact_order"])
-    day_marks["fact_order"] = marks
+    orders = inserted_facts("fact_order")
     o = _resolve_as_of(orders, "customer_id", customers, "customer_id")
     o = _resolve_as_of(o, "product_id", products, "product_id")
     rows["fact_order"] = o.select(
@@ -233,11 +270,9 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
         F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
         (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)").alias("total_amount"), "status", DAY)
 
-    pays, marks = replay_marked(spark, daily["payments"], "payment_id", "payment_timestamp",
-                                start.marks["fact_payment"], start.keys["fact_payment"])
-    day_marks["fact_payment"] = marks
+    pays = inserted_facts("fact_payment")
     order_days = [r[0] for r in daily["orders"].select(DAY).distinct().collect()]
-    pay_days = [d for d, _, _ in marks]
+    pay_days = [d for d, _, _ in day_marks["fact_payment"]]
     staged_day = _staging_day_map(spark, order_days, pay_days)
     p = pays.join(F.broadcast(staged_day), DAY)
     staged_orders = daily["orders"].select(F.col("order_id").alias("_oid"), F.col(DAY).alias("_oday"),
@@ -254,9 +289,7 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
         "payment_id", "order_id", "customer_id", F.to_date("payment_timestamp").alias("date_id"),
         F.col("amount").cast("decimal(10,2)").alias("amount"), "currency", "payment_method", DAY)
 
-    events, marks = replay_marked(spark, daily["events"], "event_id", "event_timestamp",
-                                  start.marks["fact_event"], start.keys["fact_event"])
-    day_marks["fact_event"] = marks
+    events = inserted_facts("fact_event")
     e = _resolve_as_of(events, "customer_id", customers, "customer_id")
     e = _resolve_as_of(e, "product_id", products, "product_id")
     rows["fact_event"] = e.select("event_id", "customer_id", "product_id",
@@ -264,8 +297,7 @@ def replay(spark: SparkSession, drops: dict[str, DataFrame], start: StartState |
 
     for table, marks in day_marks.items():
         final_marks[table] = marks[-1][2] if marks else start.marks[table]
-    return ReplayResult(rows, day_marks, final_marks, daily,
-                        {"fact_order": orders, "fact_payment": pays, "fact_event": events}, delivery_days(ranged))
+    return ReplayResult(rows, day_marks, final_marks, daily, behind, delivery_days(ranged))
 
 
 def skipped_late_orders(spark: SparkSession, result: ReplayResult, start: StartState | None = None) -> DataFrame:

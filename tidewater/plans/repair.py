@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import first_per_key
-from tidewater.plans.daily import DAY, MARKED_TABLES, ReplayResult
+from tidewater.plans.daily import DAY, ReplayResult
 from tidewater.plans.warehouse import (
     KEYS,
     LOAD_RUN,
@@ -36,14 +36,6 @@ LINKS = {"fact_order": ("customer_id", "product_id"), "fact_payment": ("customer
          "fact_event": ("customer_id", "product_id")}
 
 
-def _origins(history: ReplayResult, table: str) -> DataFrame:
-    """The cleaned row behind each fact: the loaded one, else the id's row of its first day."""
-    entity, key, _ = MARKED_TABLES[table]
-    loaded = history.loaded[table]
-    never_loaded = history.daily[entity].join(loaded.select(key), key, "left_anti")
-    return loaded.unionByName(first_per_key(never_loaded, key, order=DAY))
-
-
 def merge_facts(stored: DataFrame, rebuilt: DataFrame, key: str, links: tuple[str, ...], run_id: str) -> DataFrame:
     """Stored facts with their placeholders resolved anew, and the facts they lack.
 
@@ -89,10 +81,10 @@ def repair(wh: Warehouse, history: ReplayResult) -> DataFrame:
     def merged(table: str, rebuilt: DataFrame) -> DataFrame:
         return store(table, merge_facts(wh.table(table, with_run=True), rebuilt, KEYS[table], LINKS[table], run_id))
 
-    orders = merged("fact_order", order_rows(_origins(history, "fact_order"), customers, products, None))
+    orders = merged("fact_order", order_rows(history.origins["fact_order"], customers, products, None))
     # A payment follows its order, which may just have been added or relinked.
-    payments = merged("fact_payment", payment_rows(_origins(history, "fact_payment"), orders, customers, None))
-    events = merged("fact_event", event_rows(_origins(history, "fact_event"), customers, products, None))
+    payments = merged("fact_payment", payment_rows(history.origins["fact_payment"], orders, customers, None))
+    events = merged("fact_event", event_rows(history.origins["fact_event"], customers, products, None))
 
     dates = wh.table("dim_date", with_run=True)
     seen = date_rows(*[(facts.where("change = 'added'").withColumn("at", F.col("date_id").cast("timestamp_ntz")), "at")

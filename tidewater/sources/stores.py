@@ -18,6 +18,8 @@ _VERSIONS = "_versions"
 class FolderTables:
     """Parquet tables, each a folder below ``root``.
 
+    What grows is packed with zstd, which halves the digests and records of an error log.
+
     ``switch`` replaces several tables at once: the new versions are written beside the old
     ones, then one small file that names them is put in place.  A reader sees all of the
     old tables or all of the new ones.  Old versions stay on disk.
@@ -49,7 +51,7 @@ class FolderTables:
         empty.write.mode("errorifexists").partitionBy(*[by] * bool(by)).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame, by: str | None = None) -> None:
-        rows.write.mode("append").partitionBy(*[by] * bool(by)).parquet(self.path(name))
+        rows.write.mode("append").option("compression", "zstd").partitionBy(*[by] * bool(by)).parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(name))
@@ -63,7 +65,7 @@ class FolderTables:
         version = f"{name}@{uuid.uuid4().hex[:8]}"
         if by:  # few files for each part, and several tasks for a large one
             rows = rows.hint("rebalance", by)
-        rows.write.partitionBy(*[by] * bool(by)).parquet(f"{self.root}/{version}")
+        rows.write.option("compression", "zstd").partitionBy(*[by] * bool(by)).parquet(f"{self.root}/{version}")
         return version
 
     def read_version(self, version: str) -> DataFrame:
