@@ -37,9 +37,15 @@ def secrets_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the texts into vocabulary pieces, and digest the texts that they decode to."""
+    """Cut the texts into vocabulary pieces, and digest the texts that they decode to.
+
+    The pieces are stored before they are decoded.  In one step every task would hold two
+    Python processes, one for each direction.
+    """
+    path = fresh_dir(spark, "pieces")
+    pieces.encode(docs, piece_model()).select("doc_id", "lang", "source", "pieces").write.parquet(path)
     text = pieces.decoded(spark, F.col("pieces"), piece_model())
-    return pieces.encode(docs, piece_model()).select("doc_id", "lang", "source", "pieces", F.sha2(text, 256).alias("decoded_sha256"))
+    return spark.read.parquet(path).withColumn("decoded_sha256", F.sha2(text, 256))
 
 
 STAGES = [

@@ -281,15 +281,17 @@ def encode(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "t
         if not samplers:
             samplers.append(PieceSampler(shared.value))
         missing = np.array(texts.is_null())
-        values = [t or "" for t in texts.to_pylist()]
         keys = np.array(seeds.to_pylist(), np.int64).view(np.uint64)
         parts, ends = [np.empty(0, np.int32)], [0]
-        for a, b in _groups(values):
-            tokens, bounds = samplers[0].sample(values[a:b], keys[a:b])
-            parts.append(tokens.astype(np.int32))
-            ends.extend(ends[-1] + bounds[1:])
+        # Python strings take several times the space of a column, so only some exist at a time.
+        for at in range(0, len(texts), 500):
+            values = [t or "" for t in texts.slice(at, 500).to_pylist()]
+            for a, b in _groups(values):
+                tokens, bounds = samplers[0].sample(values[a:b], keys[at + a:at + b])
+                parts.append(tokens.astype(np.int32))
+                ends.extend(ends[-1] + bounds[1:])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)),
-                                        mask=pa.array(missing) if len(values) else None)
+                                        mask=pa.array(missing) if len(texts) else None)
 
     # Spark would repeat a deterministic function for every later use of the column.
     return docs.withColumn(output, F.arrow_udf(sample, "array<int>").asNondeterministic()(
